@@ -180,11 +180,13 @@ FROM ({PRICE_TO_RENT_SQL}) r GROUP BY ROLLUP (NISCode)
 """
 
 RATIO_BY_LEVEL_QUARTER_SQL = f"""
-WITH lv AS (SELECT DISTINCT NISCode, regexp_extract(source_file, '^(.*)WideRealEstate', 1) AS level
-            FROM housing_sales WHERE ParcelNature = '200' AND TransactionType = 'VENTEIMMEUB')
+WITH lv AS (SELECT NISCode, CAST(strptime(regexp_extract(source_file, '(\\d{{8}})\\.csv$', 1), '%Y%m%d') AS DATE) AS Date,
+                   min(regexp_extract(source_file, '^(.*)WideRealEstate', 1)) AS level
+            FROM housing_sales WHERE ParcelNature = '200' AND TransactionType = 'VENTEIMMEUB'
+            GROUP BY 1, 2)
 SELECT level, Date, count(*) AS areas, min(PriceToRentRatio) AS min_ratio,
        quantile_cont(PriceToRentRatio, 0.5) AS median_ratio, max(PriceToRentRatio) AS max_ratio
-FROM ({PRICE_TO_RENT_SQL}) r JOIN lv USING (NISCode)
+FROM ({PRICE_TO_RENT_SQL}) r JOIN lv USING (NISCode, Date)
 GROUP BY level, Date
 """
 

@@ -18,6 +18,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from lakeshore.functions.arith import growth, safe_ratio
 from lakeshore.functions.dates import date_from_file_name, level_from_file_name
@@ -27,6 +28,14 @@ from lakeshore.sources.tables import read_table
 HOUSE = "200"
 PRIVATE_SALE = "VENTEIMMEUB"
 KEY = ["NISCode", "Date"]
+RATIO_SCHEMA = T.StructType([
+    T.StructField("NISCode", T.StringType()), T.StructField("Date", T.DateType()),
+    T.StructField("RentP50", T.DoubleType()), T.StructField("RentsNumber", T.DoubleType()),
+    T.StructField("NameFre", T.StringType()), T.StructField("PriceP50", T.DoubleType()),
+    T.StructField("ParcelsNumber", T.DoubleType()), T.StructField("NameDut", T.StringType()),
+    T.StructField("NameGer", T.StringType()), T.StructField("PriceToRentRatio", T.DoubleType()),
+    T.StructField("level", T.StringType()),
+])
 RATIO_COLUMNS = ["NISCode", "Date", "RentP50", "RentsNumber", "NameFre",
                  "PriceP50", "ParcelsNumber", "NameDut", "NameGer", "PriceToRentRatio"]
 
@@ -94,12 +103,17 @@ def publish_by_level(ratios: DataFrame, target: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("level").parquet(target))
 
 
+def read_published(spark: SparkSession, target: str) -> DataFrame:
+    """The published ratio tables of every level, ordered by NISCode, then Date."""
+    return spark.read.schema(RATIO_SCHEMA).parquet(target).select(*RATIO_COLUMNS).orderBy(*KEY)
+
+
 def price_to_rent(spark: SparkSession, folder: str, target: str | None = None) -> DataFrame:
     """Flagship: price-to-rent ratio per area and quarter, published per level and read back."""
     ratios = ratio_frame(read_table(spark, folder, "housing_sales"), read_table(spark, folder, "housing_leases"))
     target = target or work_dir(spark, "price_to_rent")
     publish_by_level(ratios, target)
-    return spark.read.parquet(target).select(*RATIO_COLUMNS).orderBy(*KEY)
+    return read_published(spark, target)
 
 
 def price_rent_trend(spark: SparkSession, folder: str, areas: list[str] | None = None) -> DataFrame:

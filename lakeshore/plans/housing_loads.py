@@ -225,3 +225,17 @@ def housing_reload_restart(spark: SparkSession, folder: str, base: str | None =
     return (periods.join(runs[0], PERIOD, "left").join(runs[1], PERIOD, "left")
             .select(*PERIOD, F.coalesce("rows_first", F.lit(0)).cast("long").alias("rows_first"),
                     F.coalesce("rows_second", F.lit(0)).cast("long").alias("rows_second")))
+
+
+# Reference SQL (DuckDB) for the warehouse load of the loaded tables.
+HOUSING_LAKE_TO_WAREHOUSE_SQL = r"""
+SELECT 'transactions' AS action, regexp_extract(source_file, '([^/]*)WideRealEstate', 1) AS level,
+       CAST(strptime(regexp_extract(source_file, '(\d{8})\.csv$', 1), '%Y%m%d') AS DATE) AS Date,
+       NISCode, NameFre, NameDut, NameGer, PriceP50 AS p50, ParcelsNumber AS n
+FROM housing_sales WHERE ParcelNature = '200' AND TransactionType = 'VENTEIMMEUB'
+UNION ALL
+SELECT 'leases', regexp_extract(source_file, '([^/]*)WideRealEstate', 1),
+       CAST(strptime(regexp_extract(source_file, '(\d{8})\.csv$', 1), '%Y%m%d') AS DATE),
+       NISCode, NameFre, NameDut, NameGer, RentP50, RentsNumber
+FROM housing_leases
+"""

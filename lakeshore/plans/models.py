@@ -40,6 +40,14 @@ def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None
     return spark.table(name)
 
 
+def load_seed(df: DataFrame, name: str, column_types: dict[str, str] | None = None,
+              path: str | None = None) -> DataFrame:
+    """Store a lookup as a catalog table, casting the columns named in ``column_types``."""
+    types = column_types or {}
+    typed = df.select(*[F.col(c).cast(types[c]).alias(c) if c in types else F.col(c) for c in df.columns])
+    return materialize(typed, name, "table", path)
+
+
 def stage_trips(raw: DataFrame, test_run: bool = False, cap: int = TEST_RUN_ROWS) -> DataFrame:
     """Cast and rename for-hire trips to the five columns the fact model uses.
 

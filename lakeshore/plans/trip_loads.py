@@ -67,6 +67,26 @@ def trips_csv_to_lake(spark: SparkSession, folder: str, lake: str | None = None,
     return read_cab_lake(spark, lake, cab).select("color", "file_month", *LAKE_TRIP_COLUMNS)
 
 
+def read_cab_periods(spark: SparkSession, lake: str, template: DataFrame, colours=None, file_months=None) -> DataFrame:
+    """Rows of the chosen colours and file months from the lake; the filters are on
+    partition columns, so only those folders are listed and read."""
+    rows = read_cab_lake(spark, lake, template)
+    if colours is not None:
+        rows = rows.where(F.col("color").isin(list(colours)))
+    if file_months is not None:
+        rows = rows.where(F.col("file_month").isin(list(file_months)))
+    return rows
+
+
+def cab_lake_period_scan(spark: SparkSession, folder: str, lake: str | None = None,
+                         colours=("green",), file_months=("2019-01", "2019-02", "2019-03")) -> DataFrame:
+    """Land street-cab files, then read back only chosen colours and file months."""
+    lake = lake or work_dir(spark, "cab_lake")
+    cab = read_table(spark, folder, "cab_trips")
+    land_cab_files(cab, lake)
+    return read_cab_periods(spark, lake, cab, colours, file_months).select("color", "file_month", *LAKE_TRIP_COLUMNS)
+
+
 def load_cab_files(cab: DataFrame, table: str, path: str | None = None) -> DataFrame:
     """Append landed files to a warehouse table with missing passenger counts set to 0;
     return rows loaded per file."""
@@ -149,6 +169,10 @@ SELECT split_part(source_file, '_', 1) AS color, regexp_extract(source_file, '(\
 FROM cab_trips WHERE split_part(source_file, '_', 1) IN ('green', 'yellow')
 """
 
+CAB_LAKE_PERIOD_SCAN_SQL = f"""
+SELECT * FROM ({TRIPS_CSV_TO_LAKE_SQL}) l WHERE color = 'green' AND file_month IN ('2019-01', '2019-02', '2019-03')
+"""
+
 TRIPS_LAKE_TO_WAREHOUSE_SQL = """
 SELECT source_file, count(*) AS rows_loaded FROM cab_trips GROUP BY source_file
 """

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.base_id import base_id
+from lakeshore.functions.base_id import base_id, base_id_udf
 from lakeshore.functions.dates import (duration_hours, duration_minutes, file_month,
                                        month_label, service_of, truncate_to_day)
 from lakeshore.operators.relational import max_and_count_at_max, rows_at_max, top_k
@@ -313,6 +313,20 @@ def fhv_base_id_rows(spark: SparkSession, folder: str) -> DataFrame:
     return with_base_ids(read_table(spark, folder, "fhv_trips"))
 
 
+def fhv_base_id_rows_udf(spark: SparkSession, folder: str) -> DataFrame:
+    """The same rows with the base id computed by the Python row function.
+
+    Kept as the row-function form of the rule; the native expression in
+    ``fhv_base_id_rows`` is the fast path and the two must agree.
+    """
+    fhv = read_table(spark, folder, "fhv_trips")
+    encode = base_id_udf()
+    return fhv.select(encode("dispatching_base_num").alias("base_id"),
+                      F.to_date("pickup_datetime").alias("pickup_date"),
+                      F.to_date("dropoff_datetime").alias("dropoff_date"),
+                      "PULocationID", "DOLocationID")
+
+
 # --------------------------------------------------------------------------
 # Reference SQL (DuckDB, over views named like the tables) for the trip
 # questions, with the default parameters.

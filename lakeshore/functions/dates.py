@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 
 
 def _c(col) -> Column:
-    return F.col(col) if isinstance(col, str) else col
+    if isinstance(col, Column):
+        return col
+    return F.col(col) if isinstance(col, str) else F.lit(col)
 
 
 def truncate_to_day(ts) -> Column:

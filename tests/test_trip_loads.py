@@ -3,7 +3,9 @@ file counts and reruns."""
 
 from __future__ import annotations
 
+import contextlib
 import glob
+import io
 import os
 import tempfile
 
@@ -52,8 +54,10 @@ def test_day_filter_prunes_partitions(spark, sf001):
     names = L.build_fhv_layouts(spark, table_path(sf001, "fhv_trips"), base, "layout_test")
     for layout in ("partitioned", "partitioned_clustered"):
         q = L.bases_on_layout(spark, names[layout], "2019-03-31", "2019-03-31")
-        plan = q._jdf.queryExecution().executedPlan().toString()
-        assert "PartitionFilters: [isnotnull(pickup_date" in plan
+        plan = io.StringIO()
+        with contextlib.redirect_stdout(plan):
+            q.explain()
+        assert "PartitionFilters: [isnotnull(pickup_date" in plan.getvalue()
         files = spark.table(names[layout]).where(F.col("pickup_date") == "2019-03-31").inputFiles()
         assert files and all("pickup_date=2019-03-31" in f for f in files)
     answers = [sorted(r[0] or "" for r in L.bases_on_layout(spark, names[x], "2019-03-01", "2019-03-31").collect())

@@ -23,6 +23,7 @@ from pyspark.sql import types as T
 from lakeshore.functions.arith import growth, safe_ratio
 from lakeshore.functions.dates import date_from_file_name, level_from_file_name
 from lakeshore.session import work_dir
+from lakeshore.sinks.lake import write_periods
 from lakeshore.sources.tables import read_table
 
 HOUSE = "200"
@@ -99,8 +100,7 @@ def publish_by_level(ratios: DataFrame, target: str) -> None:
     Written partitioned by ``level`` with dynamic partition overwrite, so a
     run replaces exactly the levels it produced and leaves the others.
     """
-    (ratios.write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("level").parquet(target))
+    write_periods(ratios, target, ["level"], compression=None)
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:

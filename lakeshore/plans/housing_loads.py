@@ -18,6 +18,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,8 @@ from pyspark.sql import types as T
 from lakeshore.functions.dates import date_from_file_name
 from lakeshore.plans.housing import house_sales, publish_by_level, ratio_frame, read_published
 from lakeshore.session import work_dir
-from lakeshore.sources.archives import archive_lines, bind_by_header
+from lakeshore.sinks.lake import by_partition, write_periods
+from lakeshore.sources.archives import archive_lines, bind_by_header, line_complete
 from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS,
                                       SALES_TEXT_COLUMNS, read_table)
 
@@ -67,8 +69,11 @@ def table_schema(action: str) -> T.StructType:
 
 def _period_log(spark: SparkSession, path: str) -> DataFrame:
     """The periods recorded at ``path``; an empty log is created on first use."""
-    spark.createDataFrame([], PERIOD_SCHEMA).write.mode("append").parquet(path)
-    return spark.read.schema(PERIOD_SCHEMA).parquet(path)
+    try:
+        return spark.read.schema(PERIOD_SCHEMA).parquet(path)
+    except AnalysisException:
+        spark.createDataFrame([], PERIOD_SCHEMA).write.mode("append").parquet(path)
+        return spark.read.schema(PERIOD_SCHEMA).parquet(path)
 
 
 def read_housing(spark: SparkSession, path: str, action: str) -> DataFrame:
@@ -104,22 +109,17 @@ def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=N
     lines = archive_lines(archives, pattern=member_name_pattern(actions, levels, years, months))
     fresh = member_periods(lines).join(F.broadcast(landed), PERIOD, "left_anti")
     staging = work_dir(spark, "housing_staging")
-    fresh.write.mode("overwrite").partitionBy("action").parquet(staging)
+    by_partition(fresh, ["action"]).write.mode("overwrite").partitionBy("action").parquet(staging)
     staged_lines = spark.read.schema(STAGED_LINES_SCHEMA).parquet(staging)
-    reports = []
     for action in actions:
         text_cols, number_cols = COLUMNS[action]
         parsed = parse_members(staged_lines.where(F.col("action") == action), action)
         kept = parsed.where("complete").select(*text_cols, *number_cols, "level", "Date")
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("compression", "gzip")
-         .partitionBy("level", "Date").parquet(f"{lake}/parquet/{action}"))
-        (kept.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").option("header", True)
-         .partitionBy("level", "Date").csv(f"{lake}/csv/{action}"))
-        reports.append(parsed.groupBy("action", "level", "Date").agg(
-            F.count(F.lit(1)).alias("rows_read"), F.count_if("complete").alias("rows_kept")))
-    report = reports[0]
-    for r in reports[1:]:
-        report = report.unionByName(r)
+        write_periods(kept, f"{lake}/parquet/{action}", ["level", "Date"])
+        write_periods(kept, f"{lake}/csv/{action}", ["level", "Date"], fmt="csv", compression=None, header=True)
+    report = (staged_lines.withColumn("complete", line_complete())
+              .groupBy("action", "level", "Date")
+              .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("complete").alias("rows_kept")))
     report.select(*PERIOD, F.col("rows_kept").alias("rows")).write.mode("append").parquet(log_path)
     return report
 
@@ -136,8 +136,7 @@ def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None)
         rows = landed.join(F.broadcast(wanted), ["level", "Date"], "left_semi")
         if action == "transactions":
             rows = house_sales(rows)
-        (rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("level", "Date").parquet(f"{warehouse}/{action}"))
+        write_periods(rows, f"{warehouse}/{action}", ["level", "Date"], compression=None)
     counts = warehouse_counts(spark, warehouse, actions)
     done = todo.join(counts, PERIOD, "left").select(*PERIOD, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
     done.write.mode("append").parquet(log_path)
@@ -183,7 +182,8 @@ def load_tables_to_warehouse(sales: DataFrame, leases: DataFrame, warehouse: str
     for action, rows in (("transactions", house_sales(sales)), ("leases", leases)):
         dated = rows.select("*", F.regexp_extract("source_file", r"([^/]*)WideRealEstate", 1).alias("level"),
                             date_from_file_name("source_file").alias("Date"))
-        dated.write.mode("append").partitionBy("level", "Date").parquet(f"{warehouse}/{action}")
+        by_partition(dated, ["level", "Date"]).write.mode("append").partitionBy("level", "Date").parquet(
+            f"{warehouse}/{action}")
 
 
 def housing_lake_to_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -15,7 +15,8 @@ from pyspark.sql import types as T
 from lakeshore.functions.dates import file_month, service_of
 from lakeshore.plans.trips import bases_in_range
 from lakeshore.session import table_name, work_dir
-from lakeshore.sinks.lake import append_table, clustered, day_partitioned, write_even_files, write_periods
+from lakeshore.sinks.lake import (append_table, by_partition, clustered, day_partitioned, write_even_files,
+                                  write_periods)
 from lakeshore.sources.tables import FHV_SCHEMA, read_table, table_path
 
 LAKE_TRIP_COLUMNS = ["pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "passenger_count",
@@ -123,7 +124,8 @@ def build_fhv_layouts(spark: SparkSession, landed_path: str, base: str, prefix:
     trips = spark.table(names["external"])
     trips.write.mode("overwrite").format("parquet").option("path", f"{base}/plain").saveAsTable(names["plain"])
     by_day = day_partitioned(trips, "pickup_datetime")
-    (by_day.write.mode("overwrite").format("parquet").option("path", f"{base}/partitioned")
+    (by_partition(by_day, ["pickup_date"]).write.mode("overwrite").format("parquet")
+     .option("path", f"{base}/partitioned")
      .partitionBy("pickup_date").saveAsTable(names["partitioned"]))
     (clustered(by_day, "pickup_date", "Affiliated_base_number").write.mode("overwrite").format("parquet")
      .option("path", f"{base}/partitioned_clustered").partitionBy("pickup_date")

@@ -15,7 +15,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.functions.base_id import base_id, base_id_udf
+from lakeshore.functions.base_id import add_base_id, base_id_udf
 from lakeshore.functions.dates import (duration_hours, duration_minutes, file_month,
                                        month_label, service_of, truncate_to_day)
 from lakeshore.operators.relational import max_and_count_at_max, rows_at_max, top_k
@@ -297,12 +297,12 @@ def dedupe_fhv_trips(spark: SparkSession, folder: str) -> DataFrame:
 def base_id_codes(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct dispatching base number with its encoded base id."""
     bases = read_table(spark, folder, "fhv_trips").select("dispatching_base_num").distinct()
-    return bases.select("dispatching_base_num", base_id("dispatching_base_num").alias("base_id"))
+    return add_base_id(bases)
 
 
 def with_base_ids(trips: DataFrame) -> DataFrame:
     """Per trip: encoded base id, pickup and dropoff dates, both location ids."""
-    return trips.select(base_id("dispatching_base_num").alias("base_id"),
+    return add_base_id(trips).select("base_id",
                         F.to_date("pickup_datetime").alias("pickup_date"),
                         F.to_date("dropoff_datetime").alias("dropoff_date"),
                         "PULocationID", "DOLocationID")

@@ -11,11 +11,22 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 
+def by_partition(df: DataFrame, columns: list[str]) -> DataFrame:
+    """Group rows by the output partition columns before a partitioned write.
+
+    A rebalance hint: adaptive execution shuffles rows by these columns,
+    splits a partition that is too large (a busy period) into several tasks
+    and merges small ones, so each output folder gets a few well-sized
+    files instead of one file per task.
+    """
+    return df.hint("rebalance", *columns)
+
+
 def write_periods(df: DataFrame, path: str, periods: list[str], fmt: str = "parquet",
                   compression: str | None = "gzip", **options) -> None:
     """Write ``df`` partitioned by its period columns, replacing only the periods present."""
-    writer = (df.write.mode("overwrite").format(fmt).option("partitionOverwriteMode", "dynamic")
-              .partitionBy(*periods))
+    writer = (by_partition(df, periods).write.mode("overwrite").format(fmt)
+              .option("partitionOverwriteMode", "dynamic").partitionBy(*periods))
     if compression:
         writer = writer.option("compression", compression)
     for key, value in options.items():
@@ -30,7 +41,7 @@ def write_even_files(df: DataFrame, path: str, files: int) -> None:
 
 def append_table(df: DataFrame, table: str, path: str | None = None, partitions: list[str] | None = None) -> None:
     """Append to a catalog table (created on first use, files at ``path`` if given)."""
-    writer = df.write.mode("append").format("parquet")
+    writer = (by_partition(df, partitions) if partitions else df).write.mode("append").format("parquet")
     if path:
         writer = writer.option("path", path)
     if partitions:
@@ -40,7 +51,7 @@ def append_table(df: DataFrame, table: str, path: str | None = None, partitions:
 
 def replace_table(df: DataFrame, table: str, path: str | None = None, partitions: list[str] | None = None) -> None:
     """Replace a catalog table with ``df`` (create-or-replace-as-select)."""
-    writer = df.write.mode("overwrite").format("parquet")
+    writer = (by_partition(df, partitions) if partitions else df).write.mode("overwrite").format("parquet")
     if path:
         writer = writer.option("path", path)
     if partitions:

@@ -109,6 +109,14 @@ def archive_lines(archives: DataFrame, members: list[str] | None = None,
     return archives.select("path", "content").mapInArrow(_extractor(pat), LINE_SCHEMA)
 
 
+def line_complete(sep: str = ";") -> Column:
+    """True when every column named in the line's header has a non-empty cell."""
+    names = F.split(F.col("header"), re.escape(sep), -1)
+    cells = F.split(F.col("line"), re.escape(sep), -1)
+    return F.forall(F.transform(names, lambda h, i: F.coalesce(F.get(cells, i), F.lit(""))),
+                    lambda v: v != F.lit(""))
+
+
 def bind_by_header(lines: DataFrame, text_columns: list[str], number_columns: list[str],
                    sep: str = ";") -> DataFrame:
     """Split each line on ``sep`` and bind cells to the member's own header by name.
@@ -121,7 +129,7 @@ def bind_by_header(lines: DataFrame, text_columns: list[str], number_columns: li
     cells = F.split(F.col("line"), re.escape(sep), -1)
     pairs = F.transform(names, lambda h, i: F.struct(h.alias("k"), F.get(cells, i).alias("v")))
     cell_map = F.map_from_entries(pairs)
-    complete = F.forall(pairs, lambda p: F.coalesce(p["v"], F.lit("")) != F.lit(""))
+    complete = line_complete(sep)
 
     def cell(name: str) -> Column:
         return F.nullif(F.try_element_at(F.col("_cells"), F.lit(name)), F.lit(""))

@@ -25,7 +25,7 @@ from pyspark.sql import types as T
 
 from lakeshore.functions.dates import date_from_file_name
 from lakeshore.plans.housing import house_sales, publish_by_level, ratio_frame, read_published
-from lakeshore.session import work_dir
+from lakeshore.session import bounded_broadcast, work_dir
 from lakeshore.sinks.lake import by_partition, write_periods
 from lakeshore.sources.archives import archive_lines, bind_by_header, line_complete
 from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS,
@@ -34,6 +34,7 @@ from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS
 ACTIONS = {"transactions": "Transactions", "leases": "Rents"}
 LEVELS = ["National", "Regional", "Provincial", "Arrondissement", "Municipality", "Division", "StatisticalUnit"]
 PERIOD = ["action", "level", "Date"]
+PERIOD_LIMIT = 1_000_000
 COLUMNS = {
     "transactions": (SALES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS),
     "leases": (LEASES_TEXT_COLUMNS, LEASES_NUMBER_COLUMNS),
@@ -95,19 +96,33 @@ def parse_members(lines: DataFrame, action: str) -> DataFrame:
     return bound.select(F.lit(action).alias("action"), "level", "Date", "complete", *text_cols, *number_cols)
 
 
-def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=None, levels=None,
-                  years=None, months=None) -> DataFrame:
-    """Land the selected members as Parquet and CSV; return rows read and kept per period.
+def landed_member_names(log: DataFrame) -> list[str]:
+    """File names of the members whose periods the log records.
+
+    The list is bounded by the calendar (actions x levels x quarters), not by
+    the data, so it is fetched to hand to the unpacking tasks.
+    """
+    file_word = F.when(F.col("action") == "leases", F.lit(ACTIONS["leases"])).otherwise(F.lit(ACTIONS["transactions"]))
+    names = log.select(F.concat(F.col("level"), F.lit("WideRealEstate"), file_word, F.lit("_"),
+                                F.date_format("Date", "yyyyMMdd"), F.lit(".csv")).alias("name")).distinct()
+    return [r.name for r in names.collect()]
 
-    The archives are unpacked once: their raw lines go to a staging table
-    (which also cuts the lineage back to the Python extraction), and every
-    later step reads that table.
+
+def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=None, levels=None,
+                  years=None, months=None, write_csv: bool = True) -> DataFrame:
+    """Land the selected members as Parquet (and CSV unless ``write_csv`` is off);
+    return rows read and kept per period.
+
+    Members of periods the lake's log already records are not even
+    decompressed.  The others are unpacked once: their raw lines go to a
+    staging table (which also cuts the lineage back to the Python
+    extraction), and every later step reads that table.
     """
     actions = list(actions or ACTIONS)
     log_path = f"{lake}/_periods"
-    landed = _period_log(spark, log_path).select(*PERIOD)
-    lines = archive_lines(archives, pattern=member_name_pattern(actions, levels, years, months))
-    fresh = member_periods(lines).join(F.broadcast(landed), PERIOD, "left_anti")
+    skip = landed_member_names(_period_log(spark, log_path))
+    lines = archive_lines(archives, pattern=member_name_pattern(actions, levels, years, months), skip=skip)
+    fresh = member_periods(lines)
     staging = work_dir(spark, "housing_staging")
     by_partition(fresh, ["action"]).write.mode("overwrite").partitionBy("action").parquet(staging)
     staged_lines = spark.read.schema(STAGED_LINES_SCHEMA).parquet(staging)
@@ -116,7 +131,9 @@ def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=N
         parsed = parse_members(staged_lines.where(F.col("action") == action), action)
         kept = parsed.where("complete").select(*text_cols, *number_cols, "level", "Date")
         write_periods(kept, f"{lake}/parquet/{action}", ["level", "Date"])
-        write_periods(kept, f"{lake}/csv/{action}", ["level", "Date"], fmt="csv", compression=None, header=True)
+        if write_csv:
+            write_periods(kept, f"{lake}/csv/{action}", ["level", "Date"], fmt="csv", compression=None,
+                          header=True)
     report = (staged_lines.withColumn("complete", line_complete())
               .groupBy("action", "level", "Date")
               .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("complete").alias("rows_kept")))
@@ -129,16 +146,23 @@ def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None)
     actions = list(actions or ACTIONS)
     log_path = f"{warehouse}/_periods"
     loaded = _period_log(spark, log_path).select(*PERIOD)
-    todo = _period_log(spark, f"{lake}/_periods").select(*PERIOD).distinct().join(loaded, PERIOD, "left_anti")
+    todo = (_period_log(spark, f"{lake}/_periods").select(*PERIOD).distinct()
+            .join(loaded, PERIOD, "left_anti").checkpoint())
+    counts = []
     for action in actions:
         landed = read_housing(spark, f"{lake}/parquet/{action}", action)
-        wanted = todo.where(F.col("action") == action).drop("action")
-        rows = landed.join(F.broadcast(wanted), ["level", "Date"], "left_semi")
+        wanted = bounded_broadcast(todo.where(F.col("action") == action).drop("action"), PERIOD_LIMIT)
+        rows = landed.join(wanted, ["level", "Date"], "left_semi")
         if action == "transactions":
             rows = house_sales(rows)
         write_periods(rows, f"{warehouse}/{action}", ["level", "Date"], compression=None)
-    counts = warehouse_counts(spark, warehouse, actions)
-    done = todo.join(counts, PERIOD, "left").select(*PERIOD, F.coalesce("rows", F.lit(0)).cast("long").alias("rows"))
+        counts.append(rows.groupBy("level", "Date").agg(F.count(F.lit(1)).alias("rows"))
+                      .select(F.lit(action).alias("action"), "level", "Date", "rows"))
+    loaded_now = counts[0]
+    for c in counts[1:]:
+        loaded_now = loaded_now.unionByName(c)
+    done = (todo.join(loaded_now, PERIOD, "left")
+            .select(*PERIOD, F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
     done.write.mode("append").parquet(log_path)
     return spark.read.schema(PERIOD_SCHEMA).parquet(log_path)
 
@@ -202,7 +226,7 @@ def housing_lake_to_warehouse(spark: SparkSession, folder: str, warehouse: str |
 def housing_archives_to_ratio(spark: SparkSession, folder: str, base: str | None = None) -> DataFrame:
     """Deliveries to the price-to-rent table: land, load, then aggregate, join and divide."""
     base = base or work_dir(spark, "housing_pipeline")
-    land_archives(spark, read_table(spark, folder, "housing_archives"), f"{base}/lake")
+    land_archives(spark, read_table(spark, folder, "housing_archives"), f"{base}/lake", write_csv=False)
     load_warehouse(spark, f"{base}/lake", f"{base}/warehouse")
     sales, leases = warehouse_tables(spark, f"{base}/warehouse")
     publish_by_level(ratio_frame(sales, leases), f"{base}/ratio")

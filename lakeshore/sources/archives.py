@@ -42,11 +42,13 @@ def _strip_ending(line: str) -> str:
     return line
 
 
-def _member_lines(path: str, content: bytes, wanted: re.Pattern | None) -> Iterator[pa.RecordBatch]:
+def _member_lines(path: str, content: bytes, wanted: re.Pattern | None,
+                  skip: frozenset) -> Iterator[pa.RecordBatch]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for info in archive.infolist():
             name = info.filename
-            if info.is_dir() or (wanted is not None and not wanted.fullmatch(name.rsplit("/", 1)[-1])):
+            base = name.rsplit("/", 1)[-1]
+            if info.is_dir() or base in skip or (wanted is not None and not wanted.fullmatch(base)):
                 continue
             with archive.open(info) as raw:
                 text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
@@ -76,7 +78,7 @@ def _batch(path, member, numbers, lines, header) -> pa.RecordBatch:
         schema=_ARROW_SCHEMA)
 
 
-def _extractor(member_pattern: str | None):
+def _extractor(member_pattern: str | None, skip: frozenset):
     wanted = re.compile(member_pattern) if member_pattern else None
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -84,7 +86,7 @@ def _extractor(member_pattern: str | None):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                yield from _member_lines(path, contents[i].as_py(), wanted)
+                yield from _member_lines(path, contents[i].as_py(), wanted, skip)
     return extract
 
 
@@ -96,17 +98,17 @@ def member_pattern(names: list[str] | None) -> str | None:
 
 
 def archive_lines(archives: DataFrame, members: list[str] | None = None,
-                  pattern: str | None = None) -> DataFrame:
+                  pattern: str | None = None, skip=()) -> DataFrame:
     """One row per data line of each selected member of each archive:
     ``path``, ``member``, ``line_number`` (1 for the first line after the
     header), ``line`` (without its ending) and the member's ``header`` line.
 
     Select members by exact names (``members``) or by a regular expression
-    on the file name (``pattern``); an archive without a selected member
-    contributes nothing.
+    on the file name (``pattern``); members named in ``skip`` are not
+    decompressed.  An archive without a selected member contributes nothing.
     """
     pat = pattern if pattern is not None else member_pattern(members)
-    return archives.select("path", "content").mapInArrow(_extractor(pat), LINE_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_extractor(pat, frozenset(skip)), LINE_SCHEMA)
 
 
 def line_complete(sep: str = ";") -> Column:

@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession

@@ -13,6 +13,7 @@ from lakeshore.functions.dates import (date_from_file_name, duration_hours, epoc
 from lakeshore.functions.arith import safe_ratio
 from tests.plan_text import plan_of
 
+# Made-up base numbers covering every branch of the rule.
 CASES = {
     "B02884": "s/b44", "B00021": "s/015", "B00003": "a/003", "B00001": "e/001", "B00000": "s/000",
     "B70000": "s/11170", "B-7": "s/-07", "B": "n/0", "bad": "n/0", "": "n/0", None: "n/0",

@@ -37,6 +37,7 @@ LEASE_COLS = ["NISCode", "NameFre", "NameDut", "NameGer", "RentsNumber", "RentP5
 
 
 def test_hand_computed_ratios(spark):
+    # Made-up areas and prices, small enough to compute the ratios by hand.
     f_s = "MunicipalityWideRealEstateTransactions_20200331.csv"
     f_l = "MunicipalityWideRealEstateRents_20200331.csv"
     sales = spark.createDataFrame([

@@ -24,7 +24,9 @@ RETRY_WINDOW_SECONDS = 1
 
 
 def _ntz(col: str):
-    return F.col(col).cast("timestamp_ntz")
+    """UTC wall-clock time of an instant, as TIMESTAMP_NTZ, whatever the session time zone."""
+    epoch = F.lit("1970-01-01 00:00:00").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(F.col(col)), epoch)
 
 
 def _open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:

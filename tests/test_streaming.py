@@ -74,3 +74,45 @@ def test_session_gap_boundary(spark):
     sessions = P.purchase_sessions_of(_records(spark, rows).withWatermark("timestamp", "3 hours"))
     got = sorted((r.session.start, r.purchases) for r in sessions.collect())
     assert [n for _, n in got] == [2, 1]
+
+
+def _split_topic(spark, folder):
+    """The purchase table split by offset into two files of a new topic folder, the
+    second added later, as a topic delivers records in offset order."""
+    base = tempfile.mkdtemp(prefix="split-topic-")
+    events = spark.read.parquet(f"{folder}/purchase_events.parquet")
+    return base, events.where(F.col("offset") < 200), events.where(F.col("offset") >= 200)
+
+
+def test_counts_state_survives_restart(spark, sf001):
+    base, first, second = _split_topic(spark, sf001)
+    topic = Topic(folder=f"{base}/topic/*", files="*.parquet")
+    first.write.parquet(f"{base}/topic/part1")
+    P.run_purchase_counts(spark, topic, f"{base}/out", f"{base}/ck")
+    second.write.parquet(f"{base}/topic/part2")
+    P.run_purchase_counts(spark, topic, f"{base}/out", f"{base}/ck")
+    want = duck(sf001).execute(J.PURCHASE_COUNTS_BY_USER_SQL).fetchall()
+    assert_same_rows(P.latest_counts(spark, f"{base}/out"), want)
+
+
+def test_lake_landing_is_exactly_once_across_restarts(spark, sf001):
+    base, first, second = _split_topic(spark, sf001)
+    topic = Topic(folder=f"{base}/topic/*", files="*.parquet")
+    first.write.parquet(f"{base}/topic/part1")
+    P.run_to_lake(spark, topic, f"{base}/lake", f"{base}/ck")
+    P.run_to_lake(spark, topic, f"{base}/lake", f"{base}/ck")
+    second.write.parquet(f"{base}/topic/part2")
+    P.run_to_lake(spark, topic, f"{base}/lake", f"{base}/ck")
+    want = duck(sf001).execute(J.PURCHASES_STREAM_TO_LAKE_SQL).fetchall()
+    assert_same_rows(P.read_lake(spark, f"{base}/lake"), want)
+
+
+def test_dedup_across_batches_matches_sql(spark, sf001):
+    base, first, second = _split_topic(spark, sf001)
+    topic = Topic(folder=f"{base}/topic/*", files="*.parquet")
+    first.write.parquet(f"{base}/topic/part1")
+    P.run_dedup(spark, topic, f"{base}/out", f"{base}/ck")
+    second.write.parquet(f"{base}/topic/part2")
+    P.run_dedup(spark, topic, f"{base}/out", f"{base}/ck")
+    want = duck(sf001).execute(J.PURCHASE_STREAM_DEDUP_SQL).fetchall()
+    assert_same_rows(P.read_deduped(spark, f"{base}/out"), want)

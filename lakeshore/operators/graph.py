@@ -18,6 +18,10 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
                       max_iterations: int = 10_000) -> DataFrame:
     """PageRank on a weighted directed graph.
 
+    Every iteration refers to the previous ranks three times (dangling
+    mass, contributions, previous value), so its result is checkpointed at
+    once: the plan stays one step deep instead of growing exponentially.
+
     ``edges`` has ``src``, ``dst`` and ``weight``.  Nodes are every ``src``
     and ``dst``.  rank(v) = (1-d)/N + d*(sum over u->v of rank(u)*w(u,v)/out(u)
     + mass of nodes without outgoing edges / N), iterated from 1/N until the

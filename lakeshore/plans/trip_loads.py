@@ -127,7 +127,7 @@ def build_fhv_layouts(spark: SparkSession, landed_path: str, base: str, prefix:
     (by_partition(by_day, ["pickup_date"]).write.mode("overwrite").format("parquet")
      .option("path", f"{base}/partitioned")
      .partitionBy("pickup_date").saveAsTable(names["partitioned"]))
-    (clustered(by_day, "pickup_date", "Affiliated_base_number").write.mode("overwrite").format("parquet")
+    (clustered(by_day, "pickup_date", "Affiliated_base_number", "pickup_datetime").write.mode("overwrite").format("parquet")
      .option("path", f"{base}/partitioned_clustered").partitionBy("pickup_date")
      .saveAsTable(names["partitioned_clustered"]))
     return names

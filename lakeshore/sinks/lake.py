@@ -64,10 +64,12 @@ def day_partitioned(df: DataFrame, ts: str, day: str = "pickup_date") -> DataFra
     return df.withColumn(day, F.to_date(ts))
 
 
-def clustered(df: DataFrame, day: str, key: str) -> DataFrame:
+def clustered(df: DataFrame, day: str, key: str, tiebreak: str | None = None) -> DataFrame:
     """Order rows by ``key`` within each day, so files of a day hold narrow key ranges.
 
-    Range partitioning on (day, key) splits a busy day over several tasks
-    instead of sending the whole day to one.
+    Range partitioning on (day, key[, tiebreak]) splits a busy day over
+    several tasks instead of sending the whole day to one; the tiebreak
+    column also lets one very common key of a day span several tasks.
     """
-    return df.repartitionByRange(day, key).sortWithinPartitions(day, key)
+    cols = [day, key] + ([tiebreak] if tiebreak else [])
+    return df.repartitionByRange(*cols).sortWithinPartitions(*cols)

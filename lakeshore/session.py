@@ -17,11 +17,15 @@ from pyspark.sql import functions as F
 
 #: Session settings every job assumes: UTC wall clock for the few
 #: zone-dependent conversions, adaptive execution for partition coalescing
-#: and skew splitting, and Arrow for the pandas boundary.
+#: and skew splitting, and Arrow for the pandas boundary.  The small minimum
+#: partition size only matters for small shuffles (it keeps a write of many
+#: small periods spread over several tasks); large shuffles are sized by
+#: the advisory partition size as usual.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",

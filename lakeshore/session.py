@@ -20,7 +20,9 @@ from pyspark.sql import functions as F
 #: and skew splitting, and Arrow for the pandas boundary.  The small minimum
 #: partition size only matters for small shuffles (it keeps a write of many
 #: small periods spread over several tasks); large shuffles are sized by
-#: the advisory partition size as usual.
+#: the advisory partition size as usual.  Stream state lives in RocksDB so
+#: large keyed state (users x products, open sessions) spills to local disk
+#: instead of the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -29,6 +31,8 @@ DEFAULT_CONF = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.ui.enabled": "false",
 }
 

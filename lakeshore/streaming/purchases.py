@@ -12,6 +12,7 @@ store.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -33,7 +34,7 @@ def _open_state(spark: SparkSession, checkpoint: str) -> DataFrame | None:
     """Rows still held in the state of the query checkpointed at ``checkpoint``."""
     try:
         return spark.read.format("statestore").load(checkpoint)
-    except Exception:  # no stateful batch has run yet
+    except AnalysisException:  # no stateful batch has run yet
         return None
 
 

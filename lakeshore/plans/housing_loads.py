@@ -16,7 +16,6 @@
 
 from __future__ import annotations
 
-
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +30,6 @@ from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS
                                       SALES_TEXT_COLUMNS, read_table)
 
 ACTIONS = {"transactions": "Transactions", "leases": "Rents"}
-LEVELS = ["National", "Regional", "Provincial", "Arrondissement", "Municipality", "Division", "StatisticalUnit"]
 PERIOD = ["action", "level", "Date"]
 PERIOD_LIMIT = 1_000_000
 COLUMNS = {

@@ -16,7 +16,7 @@ months of rent: 60 means five years.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -148,12 +148,22 @@ def ratio_by_level_quarter(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def year_over_year(ratios: DataFrame) -> DataFrame:
-    """Change of rent, price and ratio against the same quarter one year earlier."""
-    now = ratios.select("NISCode", "Date", "RentP50", "PriceP50", "PriceToRentRatio")
-    before = ratios.select("NISCode", F.add_months("Date", 12).alias("Date"),
-                           F.col("RentP50").alias("prev_rent"), F.col("PriceP50").alias("prev_price"),
-                           F.col("PriceToRentRatio").alias("prev_ratio"))
-    return now.join(before, KEY, "inner").select(
+    """Change of rent, price and ratio against the same quarter one year earlier.
+
+    A window per area over a month index, whose frame holds exactly the row
+    twelve months back: one shuffle by area instead of a self-join, and an
+    area holds one row per quarter, so no window partition grows with the
+    data volume.
+    """
+    month = F.year("Date") * 12 + F.month("Date")
+    year_back = Window.partitionBy("NISCode").orderBy(month).rangeBetween(-12, -12)
+    earlier = ratios.select(
+        "NISCode", "Date", "RentP50", "PriceP50", "PriceToRentRatio",
+        F.count(F.lit(1)).over(year_back).alias("earlier_rows"),
+        F.first("RentP50").over(year_back).alias("prev_rent"),
+        F.first("PriceP50").over(year_back).alias("prev_price"),
+        F.first("PriceToRentRatio").over(year_back).alias("prev_ratio"))
+    return earlier.where(F.col("earlier_rows") > 0).select(
         "NISCode", "Date",
         growth("RentP50", "prev_rent").alias("rent_growth"),
         growth("PriceP50", "prev_price").alias("price_growth"),

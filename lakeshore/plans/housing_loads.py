@@ -177,6 +177,12 @@ def warehouse_counts(spark: SparkSession, warehouse: str, actions=None) -> DataF
     return out
 
 
+def warehouse_table(spark: SparkSession, warehouse: str, action: str, level: str) -> DataFrame:
+    """One warehouse table, chosen by action and geographic level (a partition of the
+    action's table, so only that level's folders are read)."""
+    return read_housing(spark, f"{warehouse}/{action}", action).where(F.col("level") == F.lit(level))
+
+
 def warehouse_tables(spark: SparkSession, warehouse: str) -> tuple[DataFrame, DataFrame]:
     """The loaded (sales, leases) warehouse tables, each with ``level`` and ``Date``."""
     return (read_housing(spark, f"{warehouse}/transactions", "transactions"),

@@ -118,3 +118,11 @@ def test_lake_to_warehouse_matches_sql(spark, scale):
     folder = scale_dir(scale)
     assert_same_rows(L.housing_lake_to_warehouse(spark, folder),
                      duck(folder).execute(L.HOUSING_LAKE_TO_WAREHOUSE_SQL).fetchall())
+
+
+def test_warehouse_table_by_action_and_level(spark, archives):
+    base = tempfile.mkdtemp(prefix="housing-wh-")
+    L.land_archives(spark, archives, f"{base}/lake", write_csv=False)
+    L.load_warehouse(spark, f"{base}/lake", f"{base}/warehouse")
+    national = L.warehouse_table(spark, f"{base}/warehouse", "transactions", "National")
+    assert national.count() == 2 and {r.level for r in national.collect()} == {"National"}

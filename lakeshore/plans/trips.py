@@ -281,6 +281,37 @@ def trips_outside_file_period(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("source_file", "pickup_month").agg(F.count(F.lit(1)).alias("rows")))
 
 
+def shared_ride_share_by_base(spark: SparkSession, folder: str) -> DataFrame:
+    """For-hire trips per dispatching base and pickup month, with the share flagged as shared rides."""
+    fhv = read_table(spark, folder, "fhv_trips")
+    return (fhv.groupBy("dispatching_base_num", month_label("pickup_datetime").alias("month"))
+            .agg(F.count(F.lit(1)).alias("trips"), F.count_if(F.col("SR_Flag") == 1).alias("shared_trips"))
+            .withColumn("shared_share", F.col("shared_trips") / F.col("trips")))
+
+
+def late_file_rows_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Per service and month: rows landed in that month's files, rows picked up in that
+    month, and landed rows picked up in another month.
+
+    Each row counts once under its file month and once under its pickup
+    month; both counts come from one aggregation over the two tables.
+    """
+    cols = [F.col("source_file"), F.col("pickup_datetime")]
+    both = (read_table(spark, folder, "cab_trips").select(service_of("source_file").alias("service"), *cols)
+            .unionByName(read_table(spark, folder, "fhv_trips").select(F.lit("fhv").alias("service"), *cols)))
+    landed, picked = file_month("source_file"), month_label("pickup_datetime")
+    sides = F.explode(F.array(
+        F.struct(landed.alias("month"), F.lit(1).alias("landed"), F.lit(0).alias("picked"),
+                 (landed != picked).cast("int").alias("late")),
+        F.struct(picked.alias("month"), F.lit(0).alias("landed"), F.lit(1).alias("picked"),
+                 F.lit(0).alias("late"))))
+    return (both.select("service", sides.alias("s"))
+            .groupBy("service", F.col("s.month").alias("month"))
+            .agg(F.sum("s.landed").cast("long").alias("rows_landed"),
+                 F.sum("s.picked").cast("long").alias("rows_picked_up"),
+                 F.sum("s.late").cast("long").alias("rows_from_other_months")))
+
+
 def dedupe_trips(trips: DataFrame) -> DataFrame:
     """Each distinct row once (nulls compare equal); duplicates collapse map-side first."""
     return trips.dropDuplicates()
@@ -448,6 +479,25 @@ FROM u WHERE regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) <> strftime(picku
 GROUP BY 1, 2
 """
 
+SHARED_RIDE_SHARE_BY_BASE_SQL = """
+SELECT dispatching_base_num, strftime(pickup_datetime, '%Y-%m') AS month, count(*) AS trips,
+       count(*) FILTER (WHERE SR_Flag = 1) AS shared_trips,
+       (count(*) FILTER (WHERE SR_Flag = 1)) / count(*) AS shared_share
+FROM fhv_trips GROUP BY 1, 2
+"""
+
+LATE_FILE_ROWS_BY_MONTH_SQL = """
+WITH u AS (SELECT split_part(source_file, '_', 1) AS service, source_file, pickup_datetime FROM cab_trips
+           UNION ALL SELECT 'fhv', source_file, pickup_datetime FROM fhv_trips),
+m AS (SELECT service, regexp_extract(source_file, '(\\d{4}-\\d{2})', 1) AS f, strftime(pickup_datetime, '%Y-%m') AS p
+      FROM u),
+s AS (SELECT service, f AS month, 1 AS landed, 0 AS picked, CASE WHEN f <> p THEN 1 ELSE 0 END AS late FROM m
+      UNION ALL SELECT service, p, 0, 1, 0 FROM m)
+SELECT service, month, CAST(sum(landed) AS BIGINT) AS rows_landed, CAST(sum(picked) AS BIGINT) AS rows_picked_up,
+       CAST(sum(late) AS BIGINT) AS rows_from_other_months
+FROM s GROUP BY 1, 2
+"""
+
 DEDUPE_FHV_TRIPS_SQL = """
 SELECT DISTINCT * FROM fhv_trips
 """

@@ -116,3 +116,14 @@ def test_dedup_across_batches_matches_sql(spark, sf001):
     P.run_dedup(spark, topic, f"{base}/out", f"{base}/ck")
     want = duck(sf001).execute(J.PURCHASE_STREAM_DEDUP_SQL).fetchall()
     assert_same_rows(P.read_deduped(spark, f"{base}/out"), want)
+
+
+def test_published_topic_can_be_consumed(spark, sf001):
+    from lakeshore.streaming.topic import publish
+    base = tempfile.mkdtemp(prefix="publish-")
+    records = spark.read.parquet(f"{sf001}/purchase_events.parquet")
+    assert publish(records, Topic(folder=f"{base}/topic"), "copy") == records.count()
+    assert consume(spark, Topic(folder=f"{base}/topic"), f"{base}/out", f"{base}/ck") == records.count()
+    out = spark.read.parquet(f"{base}/out")
+    assert out.where(F.col("topic") != "copy").count() == 0
+    assert out.select("partition", "offset").distinct().count() == records.count()

@@ -51,7 +51,8 @@ def _member_lines(path: str, content: bytes, wanted: re.Pattern | None,
             if info.is_dir() or base in skip or (wanted is not None and not wanted.fullmatch(base)):
                 continue
             with archive.open(info) as raw:
-                text = io.TextIOWrapper(raw, encoding="utf-8", errors="replace", newline="")
+                # utf-8-sig drops a byte-order mark before the header, if any.
+                text = io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline="")
                 header = None
                 lines: list[str] = []
                 numbers: list[int] = []
@@ -111,12 +112,17 @@ def archive_lines(archives: DataFrame, members: list[str] | None = None,
     return archives.select("path", "content").mapInArrow(_extractor(pat, frozenset(skip)), LINE_SCHEMA)
 
 
-def line_complete(sep: str = ";") -> Column:
-    """True when every column named in the line's header has a non-empty cell."""
+def _named_cells(sep: str) -> Column:
+    """(name, cell) pairs of a line for every non-empty name in its header, by position."""
     names = F.split(F.col("header"), re.escape(sep), -1)
     cells = F.split(F.col("line"), re.escape(sep), -1)
-    return F.forall(F.transform(names, lambda h, i: F.coalesce(F.get(cells, i), F.lit(""))),
-                    lambda v: v != F.lit(""))
+    pairs = F.transform(names, lambda h, i: F.struct(h.alias("k"), F.get(cells, i).alias("v")))
+    return F.filter(pairs, lambda p: p["k"] != F.lit(""))
+
+
+def line_complete(sep: str = ";") -> Column:
+    """True when every column named in the line's header has a non-empty cell."""
+    return F.forall(_named_cells(sep), lambda p: F.coalesce(p["v"], F.lit("")) != F.lit(""))
 
 
 def bind_by_header(lines: DataFrame, text_columns: list[str], number_columns: list[str],
@@ -127,10 +133,7 @@ def bind_by_header(lines: DataFrame, text_columns: list[str], number_columns: li
     non-empty cell), the text columns as strings (empty cell -> null) and
     the number columns as doubles; columns a member lacks are null.
     """
-    names = F.split(F.col("header"), re.escape(sep), -1)
-    cells = F.split(F.col("line"), re.escape(sep), -1)
-    pairs = F.transform(names, lambda h, i: F.struct(h.alias("k"), F.get(cells, i).alias("v")))
-    cell_map = F.map_from_entries(pairs)
+    cell_map = F.map_from_entries(_named_cells(sep))
     complete = line_complete(sep)
 
     def cell(name: str) -> Column:

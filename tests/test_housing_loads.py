@@ -126,3 +126,16 @@ def test_warehouse_table_by_action_and_level(spark, archives):
     L.load_warehouse(spark, f"{base}/lake", f"{base}/warehouse")
     national = L.warehouse_table(spark, f"{base}/warehouse", "transactions", "National")
     assert national.count() == 2 and {r.level for r in national.collect()} == {"National"}
+
+
+def test_byte_order_mark_and_trailing_separator(spark):
+    # Made-up member with a byte-order mark and a separator at the end of every line.
+    content = _zip({"NationalWideRealEstateRents_20200630.csv":
+                    "\ufeff" + RENTS_HEAD + ";\r\n01000;Bel;Bel;Bel;NEW;PRIVATE;PRIVATE;10;1;600;3;4;5;6;7;8;9;\r\n"})
+    archives = spark.createDataFrame([("file:/l/a.zip", dt.datetime(2020, 7, 1), len(content), content)],
+                                     "path string, modificationTime timestamp, length bigint, content binary")
+    lake = tempfile.mkdtemp(prefix="bom-lake-")
+    report = L.land_archives(spark, archives, lake).collect()
+    assert [(r.rows_read, r.rows_kept) for r in report] == [(1, 1)]
+    row = L.read_housing(spark, f"{lake}/parquet/leases", "leases").first()
+    assert row.NISCode == "01000" and row.RentP50 == 600.0

@@ -54,3 +54,17 @@ def test_semicolon_text_keeps_codes(spark, tmp_path):
     rows = read_semicolon_text(spark, str(path), ["ParcelsNumber", "PriceP50"]).orderBy("NISCode").collect()
     assert rows[0].NISCode == "01000" and rows[0].ParcelNature == " 200" and rows[0].NameFre == "Belgique "
     assert rows[0].ParcelsNumber == 5.0 and rows[1].PriceP50 is None
+
+
+def test_quoted_empty_is_text_and_unquoted_empty_is_null(spark, tmp_path):
+    # Made-up rows: a quoted empty base number, an empty unquoted one, and a quoted empty id.
+    folder = tmp_path / "empty"
+    folder.mkdir()
+    (folder / "part.csv").write_text(
+        "dispatching_base_num,pickup_datetime,dropoff_datetime,PULocationID,DOLocationID,SR_Flag,"
+        "Affiliated_base_number,source_file\n"
+        '"",2021-06-15 10:00:00,,"",,,B1,f\n'
+        ",2021-06-15 10:00:00,,1,,,\"\",f\n")
+    rows = read_csv_declared(spark, str(folder), FHV_FILE_SCHEMA).orderBy("PULocationID").collect()
+    assert rows[0].dispatching_base_num == "" and rows[0].PULocationID is None
+    assert rows[1].dispatching_base_num is None and rows[1].Affiliated_base_number == ""

@@ -139,3 +139,72 @@ def test_byte_order_mark_and_trailing_separator(spark):
     assert [(r.rows_read, r.rows_kept) for r in report] == [(1, 1)]
     row = L.read_housing(spark, f"{lake}/parquet/leases", "leases").first()
     assert row.NISCode == "01000" and row.RentP50 == 600.0
+
+
+def brute_force_ratios(folder):
+    """The archive-to-ratio chain in plain Python and pandas, for comparison."""
+    import math
+    import re
+
+    import pandas as pd
+
+    from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS,
+                                          SALES_TEXT_COLUMNS)
+    spec = {"Transactions": (SALES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS),
+            "Rents": (LEASES_TEXT_COLUMNS, LEASES_NUMBER_COLUMNS)}
+    rows = {"Transactions": [], "Rents": []}
+    for rec in pq.read_table(f"{folder}/housing_archives.parquet").to_pylist():
+        with zipfile.ZipFile(io.BytesIO(rec["content"])) as z:
+            for name in z.namelist():
+                m = re.fullmatch(r"([A-Za-z]+)WideRealEstate(Transactions|Rents)_(\d{8})\.csv", name.rsplit("/", 1)[-1])
+                if not m:
+                    continue
+                level, kind, ymd = m.groups()
+                date = dt.date(int(ymd[:4]), int(ymd[4:6]), int(ymd[6:]))
+                lines = z.read(name).decode("utf-8-sig").split("\n")
+                if lines and lines[-1] == "":
+                    lines = lines[:-1]
+                lines = [ln[:-1] if ln.endswith("\r") else ln for ln in lines]
+                header = lines[0].split(";")
+                text_cols, number_cols = spec[kind]
+                for line in lines[1:]:
+                    cells = line.split(";")
+                    named = [(h, cells[i] if i < len(cells) else "") for i, h in enumerate(header) if h]
+                    if any(v == "" for _, v in named):
+                        continue
+                    cell = dict(named)
+                    row = {c: cell.get(c) for c in text_cols}
+                    row.update({c: float(cell[c]) if c in cell else None for c in number_cols})
+                    row.update(level=level, Date=date)
+                    rows[kind].append(row)
+    sales = pd.DataFrame(rows["Transactions"]).drop_duplicates()
+    leases = pd.DataFrame(rows["Rents"]).drop_duplicates()
+    if sales.empty or leases.empty:
+        return []
+    sales = sales[(sales.ParcelNature == "200") & (sales.TransactionType == "VENTEIMMEUB")]
+    r = leases.groupby(["NISCode", "Date"]).agg(RentP50=("RentP50", "mean"), RentsNumber=("RentsNumber", "sum"),
+                                                NameFre=("NameFre", "min")).reset_index()
+    p = sales.groupby(["NISCode", "Date"]).agg(PriceP50=("PriceP50", "mean"), ParcelsNumber=("ParcelsNumber", "sum"),
+                                               NameDut=("NameDut", "min"), NameGer=("NameGer", "min")).reset_index()
+    j = r.merge(p, on=["NISCode", "Date"], how="inner")
+
+    def clean(v):
+        return None if v is None or (isinstance(v, float) and math.isnan(v)) else v
+
+    out = []
+    for t in j.itertuples(index=False):
+        rent, price = clean(t.RentP50), clean(t.PriceP50)
+        ratio = price / rent if rent not in (None, 0) and price is not None else None
+        out.append((t.NISCode, t.Date, rent, clean(t.RentsNumber), clean(t.NameFre), price, clean(t.ParcelsNumber),
+                    clean(t.NameDut), clean(t.NameGer), ratio))
+    return out
+
+
+@pytest.mark.parametrize("scale", ["sf0.1", "odd"])
+def test_archives_to_ratio_matches_brute_force(spark, scale):
+    folder = scale_dir(scale)
+    want = brute_force_ratios(folder)
+    got = L.housing_archives_to_ratio(spark, folder)
+    assert_same_rows(got, want)
+    if scale == "sf0.1":
+        assert want

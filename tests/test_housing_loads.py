@@ -208,3 +208,33 @@ def test_archives_to_ratio_matches_brute_force(spark, scale):
     assert_same_rows(got, want)
     if scale == "sf0.1":
         assert want
+
+
+@pytest.mark.parametrize("scale", ["sf0.01", "odd"])
+def test_landing_report_matches_brute_force(spark, scale):
+    import re
+    folder = scale_dir(scale)
+    counts: dict = {}
+    for rec in pq.read_table(f"{folder}/housing_archives.parquet").to_pylist():
+        with zipfile.ZipFile(io.BytesIO(rec["content"])) as z:
+            for name in z.namelist():
+                m = re.fullmatch(r"([A-Za-z]+)WideRealEstate(Transactions|Rents)_(\d{8})\.csv", name)
+                if not m:
+                    continue
+                level, kind, ymd = m.groups()
+                key = ("transactions" if kind == "Transactions" else "leases", level,
+                       dt.date(int(ymd[:4]), int(ymd[4:6]), int(ymd[6:])))
+                lines = [ln[:-1] if ln.endswith("\r") else ln
+                         for ln in z.read(name).decode("utf-8-sig").split("\n")]
+                if lines and lines[-1] == "":
+                    lines = lines[:-1]
+                header = lines[0].split(";")
+                read, kept = counts.get(key, (0, 0))
+                for line in lines[1:]:
+                    cells = line.split(";")
+                    ok = all((cells[i] if i < len(cells) else "") != "" for i, h in enumerate(header) if h)
+                    read, kept = read + 1, kept + int(ok)
+                counts[key] = (read, kept)
+    got = {(r.action, r.level, r.Date): (r.rows_read, r.rows_kept)
+           for r in L.housing_archives_to_lake(spark, folder).collect()}
+    assert got == counts

@@ -54,6 +54,14 @@ def count_started_on_day(trips: DataFrame, day) -> DataFrame:
             .agg(F.count(F.lit(1)).alias("trips")))
 
 
+def count_started_on_day_sql(spark: SparkSession, trips: DataFrame, day, view: str = "trips") -> DataFrame:
+    """The same count written in SQL over a temporary view, with the day as a
+    named parameter; Catalyst plans it exactly like the DataFrame form."""
+    trips.createOrReplaceTempView(view)
+    return spark.sql("SELECT count(1) AS trips FROM IDENTIFIER(:view) WHERE to_date(pickup_datetime) = :day",
+                     args={"view": view, "day": _day(day)})
+
+
 def trips_within_day(spark: SparkSession, folder: str, day="2019-01-15") -> DataFrame:
     """Green trips that start and end on one day."""
     return count_within_day(green(read_table(spark, folder, "cab_trips")), day)

@@ -59,3 +59,13 @@ def test_distinct_bases_keep_null_as_a_value(spark):
                         (D(2019, 4, 1), None, 1, 1, 0.0, "late")])
     got = sorted((r[0] is None, r[0]) for r in T.bases_in_range(df, "2019-03-01", "2019-03-31").collect())
     assert got == [(False, "a"), (True, None)]
+
+
+def test_sql_and_dataframe_forms_agree(spark, sf001):
+    from lakeshore.sources.tables import read_table
+    from tests.plan_text import plan_of
+    fhv = read_table(spark, sf001, "fhv_trips")
+    sql_form = T.count_started_on_day_sql(spark, fhv, "2019-06-15", "fhv_view")
+    frame_form = T.count_started_on_day(fhv, "2019-06-15")
+    assert sql_form.first().trips == frame_form.first().trips
+    assert "PushedFilters: [IsNotNull(pickup_datetime), GreaterThanOrEqual(pickup_datetime" in plan_of(sql_form)

@@ -68,3 +68,15 @@ def test_quoted_empty_is_text_and_unquoted_empty_is_null(spark, tmp_path):
     rows = read_csv_declared(spark, str(folder), FHV_FILE_SCHEMA).orderBy("PULocationID").collect()
     assert rows[0].dispatching_base_num == "" and rows[0].PULocationID is None
     assert rows[1].dispatching_base_num is None and rows[1].Affiliated_base_number == ""
+
+
+def test_pandas_edge_round_trip_and_size_check(spark):
+    import pandas as pd
+
+    from lakeshore.sources.pandas_edge import TooLargeForPandas, from_pandas, to_pandas_bounded
+    frame = pd.DataFrame({"NISCode": ["01000", "21004"], "RentP50": [800.0, None]})
+    df = from_pandas(spark, frame, "NISCode string, RentP50 double")
+    back = to_pandas_bounded(df, 2)
+    assert list(back.NISCode) == ["01000", "21004"] and pd.isna(back.RentP50[1])
+    with pytest.raises(TooLargeForPandas):
+        to_pandas_bounded(df, 1)

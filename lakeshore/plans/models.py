@@ -16,6 +16,7 @@ from lakeshore.functions.dates import file_month, month_label
 from lakeshore.operators.checks import check_not_null, check_unique, failing_count
 from lakeshore.operators.profile import describe_numeric, null_counts, schema_report
 from lakeshore.session import bounded_broadcast, work_dir
+from lakeshore.sinks.lake import by_partition
 from lakeshore.sources.tables import read_table
 
 TEST_RUN_ROWS = 100
@@ -174,19 +175,34 @@ def first_failed_rule():
             .when(month_label(pickup) != file_month("source_file"), F.lit("outside_file_month")))
 
 
-def split_by_quality(cab: DataFrame, clean_path: str, quarantine_path: str) -> None:
-    """Write clean rows to one table and failing rows, with their reason, to another."""
-    labelled = cab.withColumn("reason", first_failed_rule())
-    labelled.where(F.col("reason").isNull()).drop("reason").write.mode("overwrite").parquet(clean_path)
-    (labelled.where(F.col("reason").isNotNull()).select(*QUARANTINE_COLUMNS, "reason")
-     .write.mode("overwrite").parquet(quarantine_path))
+CLEAN = "clean"
+
+
+def split_by_quality(cab: DataFrame, target: str) -> tuple[str, str]:
+    """Label every row with its first failed rule (or 'clean') and write all rows in
+    one pass, partitioned by that label.
+
+    The source is scanned once.  The ``quality=clean`` folder is the clean
+    table (its rows carry no label column); the other folders form the
+    quarantine table, read through ``quarantined``.  Returns both locations.
+    """
+    labelled = cab.withColumn("quality", F.coalesce(first_failed_rule(), F.lit(CLEAN)))
+    (by_partition(labelled, ["quality"]).write.mode("overwrite").partitionBy("quality").parquet(target))
+    return f"{target}/quality={CLEAN}", target
+
+
+def quarantined(spark: SparkSession, target: str) -> DataFrame:
+    """Quarantined rows with the rule they failed first (partition pruning skips the clean folder)."""
+    rows = spark.read.parquet(target)
+    return (rows.where(F.col("quality") != F.lit(CLEAN))
+            .select(*QUARANTINE_COLUMNS, F.col("quality").alias("reason")))
 
 
 def trip_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
     """Split street-cab trips into a clean table and a quarantine table; return the quarantine."""
-    base = work_dir(spark, "trip_quality")
-    split_by_quality(read_table(spark, folder, "cab_trips"), f"{base}/clean", f"{base}/quarantine")
-    return spark.read.parquet(f"{base}/quarantine")
+    target = work_dir(spark, "trip_quality")
+    split_by_quality(read_table(spark, folder, "cab_trips"), target)
+    return quarantined(spark, target)
 
 
 # --------------------------------------------------------------------------

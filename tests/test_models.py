@@ -51,3 +51,17 @@ def test_checks_find_planted_faults(spark):
     df = spark.createDataFrame([(1,), (None,), (None,)], "id int")
     assert check_unique(df, "id").count() == 0
     assert check_not_null(df, "id").count() == 2
+
+
+def test_quality_split_writes_clean_and_quarantine_tables(spark, sf001):
+    import tempfile
+
+    from lakeshore.sources.tables import read_table
+    from tests.plan_text import plan_of
+    cab = read_table(spark, sf001, "cab_trips")
+    clean_path, target = M.split_by_quality(cab, tempfile.mkdtemp(prefix="quality-") + "/checked")
+    clean = spark.read.parquet(clean_path)
+    quarantine = M.quarantined(spark, target)
+    assert clean.columns == cab.columns
+    assert clean.count() + quarantine.count() == cab.count()
+    assert "PartitionFilters: [isnotnull(quality" in plan_of(quarantine)

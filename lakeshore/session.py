@@ -56,14 +56,15 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
     only when neither is set is a new local temporary folder created and
-    registered, which is what local runs and tests need.
+    registered as the context's checkpoint dir, which is what local runs
+    and tests need.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
-        root = tempfile.mkdtemp(prefix="lakeshore-ckpt-")
-        spark.conf.set("spark.checkpoint.dir", root)
-    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshore-ckpt-"))
+        root = sc.getCheckpointDir()
+    elif not sc.getCheckpointDir():
         sc.setCheckpointDir(root)
     return root.rstrip("/")
 

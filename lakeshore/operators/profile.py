@@ -19,25 +19,25 @@ def describe_numeric(df: DataFrame, columns: list[str],
                      quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample std, min, exact quantiles and max per column.
 
-    Quantiles interpolate linearly between the order statistics at position
-    q*(count-1).  They are found without collecting values: a histogram of
-    distinct values per column (pre-aggregated map-side) gets running counts
-    from a sorted window, and each quantile reads the one or two histogram
-    rows that cover its ranks.  Only the histogram of one column is ever
-    sorted in one task, and that sort spills.
+    The data is read once, into a histogram of distinct values per column
+    (pre-aggregated map-side).  Everything else comes from the histogram:
+    a window over each column's sorted values gives running counts and the
+    column totals, the mean and the two-pass sample deviation are weighted
+    sums over it, and each quantile (linear interpolation between the order
+    statistics at position q*(count-1)) reads the one or two histogram rows
+    that cover its ranks.  Only one column's histogram is ever sorted in one
+    task, and that sort spills; no value list is collected.
     """
-    long = _long_form(df, columns)
-    stats = long.groupBy("column_name").agg(
-        F.count("value").alias("count"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("std"),
-        F.min("value").alias("min"),
-        F.max("value").alias("max"),
-    )
-    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    w = Window.partitionBy("column_name").orderBy("value").rowsBetween(Window.unboundedPreceding, 0)
-    hist = hist.withColumn("upto", F.sum("n").over(w)).withColumn("from", F.col("upto") - F.col("n"))
-    ranked = hist.join(F.broadcast(stats.select("column_name", "count")), "column_name")
+    hist = _long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
+    by_value = Window.partitionBy("column_name").orderBy("value")
+    running = by_value.rowsBetween(Window.unboundedPreceding, 0)
+    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ranked = hist.select(
+        "column_name", "value", "n",
+        F.sum("n").over(running).alias("upto"),
+        F.sum("n").over(whole).alias("count"),
+        (F.sum(F.col("n") * F.col("value")).over(whole) / F.sum("n").over(whole)).alias("mean"))
+    ranked = ranked.withColumn("from", F.col("upto") - F.col("n"))
     picks = []
     for i, q in enumerate(quantiles):
         pos = F.lit(q) * (F.col("count") - 1)
@@ -46,17 +46,24 @@ def describe_numeric(df: DataFrame, columns: list[str],
             F.max(F.when((F.col("from") <= lo) & (lo < F.col("upto")), F.col("value"))).alias(f"lo{i}"),
             F.max(F.when((F.col("from") <= hi) & (hi < F.col("upto")), F.col("value"))).alias(f"hi{i}"),
         ]
-    qs = ranked.groupBy("column_name").agg(*picks)
+    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
+    out = ranked.groupBy("column_name").agg(
+        F.first("count").cast("long").alias("count"), F.first("mean").alias("mean"),
+        squares.alias("squares"), F.min("value").alias("min"), F.max("value").alias("max"), *picks)
+    std = F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1)))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
-    out = stats.join(qs, "column_name", "left")
     qcols = []
     for i, q in enumerate(quantiles):
         pos = F.lit(q) * (F.col("count") - 1)
         frac = pos - F.floor(pos)
         qcols.append((F.col(f"lo{i}") + frac * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(names[i]))
-    order = F.array_position(F.array(*[F.lit(c) for c in columns]), F.col("column_name"))
-    return (out.select("column_name", "count", "mean", "std", "min", *qcols, "max")
-            .orderBy(order))
+    described = out.select("column_name", "count", "mean", std.alias("std"), "min", *qcols, "max")
+    # Columns without a single value still get their row, with count 0.
+    listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, pos int")
+    return (F.broadcast(listed).join(described, "column_name", "left")
+            .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
+                    *[c for c in described.columns if c not in ("column_name", "count")])
+            .orderBy("pos"))
 
 
 def null_counts(df: DataFrame, fills: dict | None = None) -> DataFrame:

@@ -44,6 +44,8 @@ def test_quartiles_interpolate(spark):
     assert (r["count"], r.p25, r.p50, r.p75, r["min"], r["max"]) == (4, 1.75, 2.5, 3.25, 1.0, 4.0)
     one = describe_numeric(spark.createDataFrame([(5.0,)], "x double"), ["x"]).collect()[0]
     assert one.std is None and one.p25 == 5.0
+    empty = describe_numeric(spark.createDataFrame([(None, 1.0)], "x double, y double"), ["x", "y"]).collect()
+    assert [(r.column_name, r["count"], r.mean) for r in empty] == [("x", 0, None), ("y", 1, 1.0)]
 
 
 def test_checks_find_planted_faults(spark):

@@ -145,10 +145,11 @@ def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None)
     loaded = _period_log(spark, log_path).select(*PERIOD)
     todo = (_period_log(spark, f"{lake}/_periods").select(*PERIOD).distinct()
             .join(loaded, PERIOD, "left_anti").checkpoint())
+    periods = bounded_broadcast(todo, PERIOD_LIMIT)
     counts = []
     for action in actions:
         landed = read_housing(spark, f"{lake}/parquet/{action}", action)
-        wanted = bounded_broadcast(todo.where(F.col("action") == action).drop("action"), PERIOD_LIMIT)
+        wanted = periods.where(F.col("action") == action).drop("action")
         rows = landed.join(wanted, ["level", "Date"], "left_semi")
         if action == "transactions":
             rows = house_sales(rows)

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import file_month, month_label
 from lakeshore.operators.checks import check_not_null, check_unique, failing_count
 from lakeshore.operators.profile import describe_numeric, null_counts, schema_report
-from lakeshore.session import bounded_broadcast, work_dir
+from lakeshore.session import bounded_broadcast, table_name, work_dir
 from lakeshore.sinks.lake import by_partition
 from lakeshore.sources.tables import read_table
 
@@ -198,11 +198,19 @@ def quarantined(spark: SparkSession, target: str) -> DataFrame:
             .select(*QUARANTINE_COLUMNS, F.col("quality").alias("reason")))
 
 
-def trip_quality_quarantine(spark: SparkSession, folder: str) -> DataFrame:
-    """Split street-cab trips into a clean table and a quarantine table; return the quarantine."""
+def trip_quality_quarantine(spark: SparkSession, folder: str, clean_table: str | None = None,
+                            quarantine_view: str = "cab_trips_quarantine") -> DataFrame:
+    """Split street-cab trips into a clean table and a quarantine table; return the quarantine.
+
+    The clean rows are registered as a catalog table over their folder and
+    the quarantined rows, with their reason, as a view over the others.  The
+    clean table gets a new name unless one is given.
+    """
     target = work_dir(spark, "trip_quality")
-    split_by_quality(read_table(spark, folder, "cab_trips"), target)
-    return quarantined(spark, target)
+    clean_path, checked = split_by_quality(read_table(spark, folder, "cab_trips"), target)
+    spark.catalog.createTable(clean_table or table_name("cab_trips_clean"), path=clean_path, source="parquet")
+    quarantined(spark, checked).createOrReplaceTempView(quarantine_view)
+    return spark.table(quarantine_view)
 
 
 # --------------------------------------------------------------------------

@@ -67,3 +67,11 @@ def test_quality_split_writes_clean_and_quarantine_tables(spark, sf001):
     assert clean.columns == cab.columns
     assert clean.count() + quarantine.count() == cab.count()
     assert "PartitionFilters: [isnotnull(quality" in plan_of(quarantine)
+
+
+def test_quarantine_job_registers_both_tables(spark, sf001):
+    quarantine = M.trip_quality_quarantine(spark, sf001, clean_table="quality_test_clean")
+    clean = spark.table("quality_test_clean")
+    total = spark.read.parquet(f"{sf001}/cab_trips.parquet").count()
+    assert clean.count() + quarantine.count() == total
+    assert "reason" in spark.table("cab_trips_quarantine").columns and "quality" not in clean.columns

@@ -31,7 +31,11 @@ FACT_COLUMNS = ["dispatching_base_num", "pickup_locationid", "pickup_borough", "
 def materialize(df: DataFrame, name: str, kind: str = "table", path: str | None = None) -> DataFrame:
     """Store a model as a temporary ``view`` or as a catalog ``table`` (Parquet
     files at ``path``, default a new folder under the shared work folder),
-    and return it read back by name."""
+    and return it read back by name.
+
+    Jobs name their tables uniquely unless told a name; an existing table of
+    the given name is replaced.
+    """
     spark = df.sparkSession
     if kind == "view":
         df.createOrReplaceTempView(name)
@@ -95,16 +99,16 @@ def stg_trips_test_run(spark: SparkSession, folder: str) -> DataFrame:
     return stage_trips(read_table(spark, folder, "fhv_trips"), test_run=True)
 
 
-def dim_zones(spark: SparkSession, folder: str, table: str = "dim_zones") -> DataFrame:
+def dim_zones(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Zone dimension, stored as a table."""
-    return materialize(zone_dimension(read_table(spark, folder, "taxi_zones")), table)
+    return materialize(zone_dimension(read_table(spark, folder, "taxi_zones")), table or table_name("dim_zones"))
 
 
-def fact_trips(spark: SparkSession, folder: str, table: str = "fact_trips") -> DataFrame:
+def fact_trips(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Fact table of for-hire trips, built after its two inputs and stored as a table."""
     staged = stg_trips(spark, folder)
     dim = dim_zones(spark, folder)
-    return materialize(trip_facts(staged, dim), table)
+    return materialize(trip_facts(staged, dim), table or table_name("fact_trips"))
 
 
 def trip_models_with_checks(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,7 +116,7 @@ def trip_models_with_checks(spark: SparkSession, folder: str) -> DataFrame:
     declared checks and report failing counts."""
     staged = stg_trips(spark, folder)
     dim = dim_zones(spark, folder)
-    fact = materialize(trip_facts(staged, dim), "fact_trips")
+    fact = materialize(trip_facts(staged, dim), table_name("fact_trips"))
     checks = [
         failing_count("dim_zones", "locationid", "unique", check_unique(dim, "locationid")),
         failing_count("dim_zones", "locationid", "not_null", check_not_null(dim, "locationid")),

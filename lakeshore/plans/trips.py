@@ -180,6 +180,16 @@ def hourly_pickups_by_borough(spark: SparkSession, folder: str) -> DataFrame:
             .groupBy("Borough", "hour").agg(F.count(F.lit(1)).alias("trips")))
 
 
+def pickups_by_zone_and_hour_of_week(spark: SparkSession, folder: str) -> DataFrame:
+    """Street-cab and for-hire pickups per pickup zone, weekday (1 = Sunday) and hour:
+    the weekly demand profile of each zone.  Pre-aggregated map-side, so the
+    busiest zone costs one row per task and profile slot."""
+    trips = all_trips_union(spark, folder).where(F.col("PULocationID").isNotNull())
+    return (trips.groupBy("PULocationID", F.dayofweek("pickup_datetime").alias("weekday"),
+                          F.hour("pickup_datetime").alias("hour"))
+            .agg(F.count(F.lit(1)).alias("trips")))
+
+
 # --------------------------------------------------------------------------
 # Counts and distincts
 
@@ -506,6 +516,14 @@ SELECT service, month, CAST(sum(landed) AS BIGINT) AS rows_landed, CAST(sum(pick
 FROM s GROUP BY 1, 2
 """
 
+PICKUPS_BY_ZONE_AND_HOUR_OF_WEEK_SQL = """
+WITH u AS (SELECT PULocationID, pickup_datetime FROM cab_trips
+           UNION ALL SELECT PULocationID, pickup_datetime FROM fhv_trips)
+SELECT PULocationID, CAST(dayofweek(pickup_datetime) + 1 AS INTEGER) AS weekday,
+       CAST(hour(pickup_datetime) AS INTEGER) AS hour, count(*) AS trips
+FROM u WHERE PULocationID IS NOT NULL GROUP BY 1, 2, 3
+"""
+
 DEDUPE_FHV_TRIPS_SQL = """
 SELECT DISTINCT * FROM fhv_trips
 """

@@ -31,6 +31,7 @@ CASES = [
     (T.dedupe_fhv_trips, T.DEDUPE_FHV_TRIPS_SQL),
     (T.shared_ride_share_by_base, T.SHARED_RIDE_SHARE_BY_BASE_SQL),
     (T.late_file_rows_by_month, T.LATE_FILE_ROWS_BY_MONTH_SQL),
+    (T.pickups_by_zone_and_hour_of_week, T.PICKUPS_BY_ZONE_AND_HOUR_OF_WEEK_SQL),
     (T.base_id_codes, T.BASE_ID_CODES_SQL),
     (T.fhv_base_id_rows, T.FHV_BASE_ID_ROWS_SQL),
 ]

@@ -238,3 +238,24 @@ def test_landing_report_matches_brute_force(spark, scale):
     got = {(r.action, r.level, r.Date): (r.rows_read, r.rows_kept)
            for r in L.housing_archives_to_lake(spark, folder).collect()}
     assert got == counts
+
+
+def test_selection_by_action_level_year_and_month(spark, archives):
+    lake = tempfile.mkdtemp(prefix="select-lake-")
+    report = L.land_archives(spark, archives, lake, actions=["transactions"], levels=["Regional"],
+                             years=[2020], months=[3]).collect()
+    assert [(r.action, r.level, r.Date) for r in report] == [("transactions", "Regional", dt.date(2020, 3, 31))]
+    assert L.land_archives(spark, archives, lake, years=[2019]).count() == 0
+
+
+def test_archives_read_from_files(spark, tmp_path):
+    from lakeshore.sources.archives import read_archives
+    # Made-up delivery written as a zip file on disk, plus a file that is not a zip.
+    folder = tmp_path / "landing" / "2020"
+    folder.mkdir(parents=True)
+    (folder / "delivery-000.zip").write_bytes(_zip({"NationalWideRealEstateRents_20200331.csv":
+                                                    RENTS_HEAD + "\r\n01000;B;B;B;NEW;PRIVATE;PRIVATE;1;1;2;3;4;5;6;7;8;9\r\n"}))
+    (folder / "notes.txt").write_text("not an archive")
+    archives = read_archives(spark, str(tmp_path / "landing" / "*"))
+    lines = archive_lines(archives).collect()
+    assert [(r.member, r.line_number) for r in lines] == [("NationalWideRealEstateRents_20200331.csv", 1)]

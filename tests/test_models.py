@@ -75,3 +75,18 @@ def test_quarantine_job_registers_both_tables(spark, sf001):
     total = spark.read.parquet(f"{sf001}/cab_trips.parquet").count()
     assert clean.count() + quarantine.count() == total
     assert "reason" in spark.table("cab_trips_quarantine").columns and "quality" not in clean.columns
+
+
+def test_null_counts_before_and_after_fill(spark):
+    from lakeshore.operators.profile import null_counts
+    df = spark.createDataFrame([(None, None), (2, "a"), (None, None)], "passenger_count int, flag string")
+    got = {r.column_name: (r.nulls_before, r.nulls_after)
+           for r in null_counts(df, {"passenger_count": 0}).collect()}
+    assert got == {"passenger_count": (2, 0), "flag": (2, 2)}
+
+
+def test_schema_report_positions_and_types(spark):
+    from lakeshore.operators.profile import schema_report
+    df = spark.createDataFrame([], "NISCode string, PriceP50 double, n bigint")
+    rows = [tuple(r) for r in schema_report(spark, {"t": df}).collect()]
+    assert rows == [("t", 1, "NISCode", "string"), ("t", 2, "PriceP50", "double"), ("t", 3, "n", "bigint")]

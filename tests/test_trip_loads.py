@@ -63,3 +63,13 @@ def test_day_filter_prunes_partitions(spark, sf001):
     answers = [sorted(r[0] or "" for r in L.bases_on_layout(spark, names[x], "2019-03-01", "2019-03-31").collect())
                for x in L.LAYOUTS]
     assert all(a == answers[0] for a in answers)
+
+
+def test_landing_only_chosen_colours_and_months(spark, sf001):
+    lake = tempfile.mkdtemp(prefix="cab-select-")
+    out = L.trips_csv_to_lake(spark, sf001, lake, colours=["yellow"], years=[2020], months=[1, 2])
+    got = {(r.color, r.file_month) for r in out.select("color", "file_month").distinct().collect()}
+    assert got == {("yellow", "2020-01"), ("yellow", "2020-02")}
+    want = read_table(spark, sf001, "cab_trips").where(
+        F.col("source_file").isin("yellow_tripdata_2020-01.csv.gz", "yellow_tripdata_2020-02.csv.gz")).count()
+    assert out.count() == want

@@ -73,3 +73,12 @@ def test_landing_only_chosen_colours_and_months(spark, sf001):
     want = read_table(spark, sf001, "cab_trips").where(
         F.col("source_file").isin("yellow_tripdata_2020-01.csv.gz", "yellow_tripdata_2020-02.csv.gz")).count()
     assert out.count() == want
+
+
+def test_fhv_month_rerun_replaces_it(spark, sf001):
+    lake = tempfile.mkdtemp(prefix="fhv-lake-")
+    first = {r.source_file: r.rows_landed for r in L.fhv_csv_to_lake(spark, sf001, lake).collect()}
+    again = {r.source_file: r.rows_landed for r in L.fhv_csv_to_lake(spark, sf001, lake).collect()}
+    assert first == again
+    assert glob.glob(f"{lake}/file_month=2019-03/*.gz.parquet")
+    assert dict(spark.read.parquet(lake).dtypes)["dispatching_base_num"] == "string"

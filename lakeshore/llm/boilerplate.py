@@ -22,7 +22,7 @@ def html_lines(html: Column) -> Column:
     """Visible text lines of a page, trimmed, without empty ones."""
     text = F.regexp_replace(F.regexp_replace(html, UNSEEN, "\n"), INLINE, "")
     lines = F.split(F.regexp_replace(text, r"<[^>]*>", "\n"), r"[\r\n]+")
-    return F.filter(F.transform(lines, F.trim), lambda line: line != "")
+    return F.filter(F.transform(lines, lambda line: F.trim(line)), lambda line: line != "")
 
 
 def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, min_pages: int = 3) -> DataFrame:
@@ -42,8 +42,8 @@ def drop_boilerplate(pages: DataFrame, ratio: float = 0.3, min_pages: int = 3) -
     totals = sited.groupBy("host").agg(F.count("*").alias("pages"))
     # A host has at most (mean lines a page / ratio) such lines, so its list
     # stays short however many pages it has.
-    common = (counts.where(F.col("seen") >= min_pages).join(totals, "host").where(F.col("seen") > ratio * F.col("pages"))
-              .groupBy("host").agg(F.collect_list("line").alias("common")))
+    common = stored(counts.where(F.col("seen") >= min_pages).join(totals, "host").where(F.col("seen") > ratio * F.col("pages"))
+              .groupBy("host").agg(F.collect_list("line").alias("common")), "common")
     kept = F.when(F.col("common").isNull(), F.col("lines")).otherwise(
         F.filter("lines", lambda line: ~F.array_contains("common", F.xxhash64(line))))
     cleaned = pages.join(common, "host", "left").withColumn("kept", kept)

@@ -12,6 +12,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """Write ``df`` to the shared work folder and read it back.
 
     The copy cuts the lineage: a lost executor costs only the task it ran.
+    Its size is known, so that later joins can send small tables everywhere.
     """
     path = work_dir(df.sparkSession, label)
     df.write.parquet(path)

@@ -18,6 +18,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.components import stored
 from lakeshore.llm.words import IS_MARK, Words, among, hash_words, shingles, slices, spot, text_bytes
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
@@ -178,7 +179,7 @@ def search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """Leave out the documents that repeat a benchmark item."""
-    leaks = contaminated(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct()
+    leaks = stored(contaminated(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct(), "leaks")
     return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
 
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.llm.samples import class_sample, fold
+from lakeshore.llm.samples import fold, sampled_texts
 from lakeshore.llm.words import BASE, mix, powers
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
@@ -121,7 +121,7 @@ def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGU
     The table is bounded: about ``docs_per_language`` documents and
     ``ENTRIES`` entries of each kind a language.
     """
-    sample = class_sample(labelled.select("doc_id", "text", "lang").where("lang is not null"), "lang", docs_per_language)
+    sample = sampled_texts(labelled, labelled, "lang", docs_per_language)
     counted = (sample.select("lang", "text").mapInArrow(count_entries, "lang string, n int, entry long, seen long")
                .groupBy("lang", "n", "entry").agg(F.sum("seen").alias("seen")))
     top = counted.groupBy("lang", "n").agg(

@@ -129,23 +129,21 @@ def copies_per_document(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), s
 
 
 def with_copies(docs: DataFrame, **options) -> DataFrame:
-    """``docs`` joined to its copies; the added columns stand in ``mix``."""
-    plan = copies_per_document(docs, **options).select(
-        F.struct("copies", "source_size", "target").alias("mix"), F.col("source").alias("mix_source"), F.col("doc_id").alias("mix_id"))
-    return docs.join(plan, docs["source"].eqNullSafe(F.col("mix_source")) & docs["doc_id"].eqNullSafe(F.col("mix_id"))
-                     ).select(*(docs[c] for c in docs.columns), "mix")
+    """Every row of ``docs``, whole in ``row``, beside its ``mix`` of copies and targets."""
+    plan = copies_per_document(docs, **options).select(F.struct("source", "doc_id", "copies", "source_size", "target").alias("mix"))
+    return docs.select(F.struct("*").alias("row")).join(
+        plan, F.col("row")["source"].eqNullSafe(F.col("mix")["source"]) & F.col("row")["doc_id"].eqNullSafe(F.col("mix")["doc_id"]))
 
 
 def mix_sources(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: each document as often as its copies say."""
-    mixed = with_copies(docs, **options)
-    return mixed.withColumn("mix", F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))).drop("mix")
+    copies = F.explode(F.array_repeat(F.lit(1), F.col("mix.copies").cast("int")))
+    return with_copies(docs, **options).select("row", copies).select("row.*")
 
 
 def mixed_words(spark: SparkSession, folder: str) -> DataFrame:
     """Words that a mix of 150% of all documents' words takes from each."""
     docs = read_table(spark, folder, "documents")
     sized = docs.select("doc_id", "source", "text").withColumn("size", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long"))
-    return with_copies(sized).select("doc_id", "size", F.col("mix.source_size").alias("source_size"),
-                                     F.col("mix.target").alias("target"),
-                                     (F.col("mix.copies") * F.col("size")).alias("taken"))
+    return with_copies(sized).select("row.doc_id", "row.size", "mix.source_size", "mix.target",
+                                     (F.col("mix.copies") * F.col("row.size")).alias("taken"))

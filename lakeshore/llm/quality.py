@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.llm.samples import fold, labelled_texts
+from lakeshore.llm.samples import fold, sampled_texts
 from lakeshore.llm.words import slices, text_bytes
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
@@ -128,9 +128,10 @@ def probabilities(texts: pa.Array, net: Network) -> np.ndarray:
         framed_data, starts = framed([data[bounds[row]:bounds[row + 1]].tobytes() for row in short])
         pooled[short] = np.maximum.reduceat(convolve(framed_data, net["filters"]), starts)
     for row in np.flatnonzero(np.diff(bounds) > step):
-        for at in range(bounds[row], bounds[row + 1], step):
-            piece, _ = framed([data[at:min(at + step + CHUNK, bounds[row + 1])].tobytes()])
-            pooled[row] = np.maximum(pooled[row], convolve(piece, net["filters"]).max(axis=0))
+        whole, _ = framed([data[bounds[row]:bounds[row + 1]].tobytes()])
+        for at in range(0, len(whole) - CHUNK + 1, step):
+            responses = convolve(whole[at:at + step + CHUNK - STRIDE], net["filters"])
+            pooled[row] = np.maximum(pooled[row], responses.max(axis=0))
     return combine(pooled, net)[2]
 
 
@@ -151,7 +152,8 @@ def score_quality(docs: DataFrame, net: Network) -> DataFrame:
 def document_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Quality of every document, learned from two thirds of the labels."""
     docs, labels = read_table(spark, folder, "documents"), read_table(spark, folder, "labels")
-    net = train(labelled_texts(docs, labels.where(fold(F.col("doc_id"), 3) != 1), "quality", DOCS_PER_CLASS))
+    sample = sampled_texts(docs, labels.where(fold(F.col("doc_id"), 3) != 1), "quality", DOCS_PER_CLASS)
+    net = train([(text, label) for text, label in sample.orderBy("doc_id").select("text", "quality").collect()])
     return score_quality(docs, net).select("doc_id", (fold(F.col("doc_id"), 3) == 1).alias("held_out"), "score", "predicted")
 
 

@@ -11,23 +11,23 @@ def fold(doc_id: Column, folds: int) -> Column:
     return F.crc32(doc_id.cast("string").cast("binary")) % folds
 
 
-def class_sample(docs: DataFrame, label: str, per_class: int, seed: int = 1) -> DataFrame:
-    """About ``per_class`` rows of each value of ``label``, all if fewer.
+def class_sample(labels: DataFrame, label: str, per_class: int, seed: int = 1) -> DataFrame:
+    """About ``per_class`` ids (``doc_id``, ``label``) of each class, all if fewer.
 
-    Rows are chosen by a hash of ``doc_id``, so reruns choose the same ones.
+    Ids are chosen by their hash, so reruns choose the same ones.
     """
-    counts = docs.groupBy(label).count().withColumnRenamed(label, "sampled_label")
+    labels = labels.select("doc_id", label).where(F.col(label).isNotNull())
+    counts = labels.groupBy(F.col(label).alias("sampled_label")).count()
     chance = F.shiftrightunsigned(F.xxhash64("doc_id", F.lit(seed)), 11) / F.lit(float(1 << 53))
-    return (docs.join(counts, F.col(label).eqNullSafe(F.col("sampled_label")))
-            .where(chance * F.col("count") < per_class).drop("sampled_label", "count"))
+    return (labels.join(F.broadcast(counts), F.col(label) == F.col("sampled_label"))
+            .where(chance * F.col("count") < per_class).select("doc_id", label))
 
 
-def labelled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int) -> list[tuple[str, int]]:
-    """Texts and labels of about ``per_class`` documents of each class.
+def sampled_texts(docs: DataFrame, labels: DataFrame, label: str, per_class: int, seed: int = 1) -> DataFrame:
+    """Non-null texts of a class sample, as ``doc_id``, ``text`` and ``label``.
 
-    The labels are sampled before their texts are looked up, so the sample
-    that is broadcast and returned is bounded by ``per_class``.
+    The ids are chosen before their texts are looked up, so what is sent to
+    all tasks is bounded by ``per_class`` and the number of classes.
     """
-    chosen = class_sample(labels.where(F.col(label).isNotNull()).select("doc_id", label), label, per_class)
-    found = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id").where("text is not null")
-    return [(text, value) for text, value in found.orderBy("doc_id").select("text", label).collect()]
+    chosen = class_sample(labels, label, per_class, seed)
+    return docs.select("doc_id", "text").where("text is not null").join(F.broadcast(chosen), "doc_id")

@@ -36,17 +36,22 @@ def running_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                                          [*batch.schema.names, *(name for name, _, _ in PLACE_FIELDS)])
 
 
-def shard_by_bytes(docs: DataFrame, n_shards: int = 16, order_by: Sequence[Column] = (), text_col: str = "text") -> DataFrame:
+def text_size(text: str = "text") -> Column:
+    """UTF-8 bytes of a text plus one; a null text has none."""
+    return F.coalesce(F.octet_length(text), F.lit(0)).cast("long") + 1
+
+
+def shard_by_bytes(docs: DataFrame, n_shards: int = 16, order_by: Sequence[Column] = (), size: Column | None = None) -> DataFrame:
     """Cut ``docs`` into ``n_shards`` contiguous shards of nearly equal size.
 
-    A row's size is its text's UTF-8 bytes plus one (null text: one).  Adds
+    A row's size is ``size`` (positive), by default ``text_size()``.  Adds
     ``size``, ``shard`` (from 0) and ``slot`` (place in the shard, gapless
     from 0), in place of columns of these names.  Rows follow ``order_by``,
     or else the order they are read in, which needs no shuffle.  Shards
     differ by at most one row's size; with fewer rows than shards some stay
     empty.
     """
-    size = F.coalesce(F.octet_length(text_col), F.lit(0)).cast("long") + 1
+    size = text_size() if size is None else size
     rows = docs.select(F.struct("*").alias("row"), size.alias("size"), *(c.alias(f"order_{i}") for i, c in enumerate(order_by)))
     if order_by:
         order = [f"order_{i}" for i in range(len(order_by))]
@@ -61,20 +66,21 @@ def shard_by_bytes(docs: DataFrame, n_shards: int = 16, order_by: Sequence[Colum
                             F.sum("bytes").over(Window.partitionBy()).alias("all_bytes"))
     # A row belongs to the shard that holds its middle byte.
     middle = (2 * (F.col("first_byte") + F.col("before")) + F.col("size")).cast("decimal(28,0)")
-    cut = rows.join(offsets, "part").select(
+    # One row a task and one a shard: small enough to send everywhere.
+    cut = rows.join(F.broadcast(offsets), "part").select(
         "row", "size", (F.col("first_row") + F.col("row_in_part")).alias("place"),
         F.floor(middle * n_shards / (2 * F.col("all_bytes"))).cast("int").alias("shard"))
     firsts = cut.groupBy("shard").agg(F.min("place").alias("first_place"))
     own = [F.col("row")[c].alias(c) for c in docs.columns if c not in ("size", "shard", "slot")]
-    return cut.join(firsts, "shard").select(*own, "size", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
+    return cut.join(F.broadcast(firsts), "shard").select(*own, "size", "shard", (F.col("place") - F.col("first_place")).alias("slot"))
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     """Sixteen shards of all documents, equal texts side by side."""
     docs = read_table(spark, folder, "documents").select("doc_id", "text")
     docs = docs.select("doc_id", F.coalesce(F.crc32(F.col("text").cast("binary")), F.lit(0)).alias("text_crc32"),
-                       F.xxhash64("text").alias("digest"), "text")
-    sharded = shard_by_bytes(docs, 16, [F.col("digest"), F.col("doc_id")])
+                       F.xxhash64("text").alias("digest"), text_size().alias("bytes"))
+    sharded = shard_by_bytes(docs, 16, [F.col("digest"), F.col("doc_id")], F.col("bytes"))
     return sharded.select("doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
                           F.lit(None).cast("int").alias("grown_shard"))
 

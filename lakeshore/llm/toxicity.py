@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.language import Letters, stretches
-from lakeshore.llm.samples import class_sample, fold, labelled_texts
+from lakeshore.llm.samples import fold, sampled_texts
 from lakeshore.llm.words import BASE, among, mix, spot
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
@@ -118,10 +118,10 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> Model:
     The labels' share of toxic rows is the class prior.
     """
     prior = labels.agg(F.avg("toxic")).first()[0] or 0.0
-    toxic = [text for text, _ in labelled_texts(docs, labels.where("toxic = 1"), "toxic", TOXIC_DOCS)]
-    texts = class_sample(docs.select("doc_id", F.lit(0).alias("kind")), "kind", UNLABELLED_DOCS, seed=2)
-    found = docs.select("doc_id", "text").join(F.broadcast(texts.select("doc_id")), "doc_id").orderBy("doc_id")
-    return train(toxic, [row.text for row in found.select("text").collect()], prior)
+    toxic = sampled_texts(docs, labels.where("toxic = 1"), "toxic", TOXIC_DOCS)
+    unlabelled = sampled_texts(docs, docs.withColumn("kind", F.lit(0)), "kind", UNLABELLED_DOCS, seed=2)
+    toxic, unlabelled = ([row.text for row in part.orderBy("doc_id").select("text").collect()] for part in (toxic, unlabelled))
+    return train(toxic, unlabelled, prior)
 
 
 def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:

@@ -24,6 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeshore.llm.components import stored
 from lakeshore.session import work_dir
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
@@ -145,8 +146,8 @@ def write_archives(pages: DataFrame, folder: str, revisit_bytes: int = 0, date:
     pages = pages.withColumn("digest", F.sha1(F.col("html").cast("binary")))
     sample = pages.where("html <> ''").select(F.substring("html", 1, 20_000).alias("html")).limit(DICTIONARY_PAGES).collect()
     dictionary = train_dictionary([row.html.encode() for row in sample])
-    latest = (pages.where(F.octet_length("html") >= revisit_bytes).groupBy("digest")
-              .agg(F.max("page_id").alias("latest"), F.min("page_id").alias("first")).where("latest <> first").drop("first"))
+    latest = stored(pages.where(F.octet_length("html") >= revisit_bytes).groupBy("digest")
+              .agg(F.max("page_id").alias("latest"), F.min("page_id").alias("first")).where("latest <> first").drop("first"), "latest")
     linked = pages.join(latest, "digest", "left").select(
         "page_id", "url", "html", F.when(F.col("latest") != F.col("page_id"), F.col("latest")).alias("refers_to"))
 

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from lakeshore.llm.samples import fold, sampled_texts
-from lakeshore.llm.words import BASE, mix, powers
+from lakeshore.llm.words import BASE, mix, powers, slices
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
 
@@ -98,7 +98,7 @@ def stretches(texts: list[str | None]) -> Iterator[tuple[np.ndarray, np.ndarray,
 
 def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Counts of words (n = 0) and n-grams by language."""
-    for batch in batches:
+    for batch in slices(batches, "text"):
         langs, texts = (np.array(batch.column(c).to_pylist(), object) for c in ("lang", "text"))
         for lang in set(langs):
             for _, _, text in stretches(list(texts[langs == lang])):
@@ -186,7 +186,7 @@ def detect_languages(docs: DataFrame, model: Model) -> DataFrame:
     these names are replaced.
     """
     def detect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in slices(batches, "text"):
             names, scores = predict(model, batch.column("text").to_pylist())
             columns = {name: column for name, column in zip(batch.schema.names, batch.columns) if name not in ("lang_pred", "score")}
             yield pa.RecordBatch.from_pydict(columns | {"lang_pred": pa.array(names, pa.string()), "score": pa.array(scores)})
@@ -197,9 +197,14 @@ def detect_languages(docs: DataFrame, model: Model) -> DataFrame:
 
 def keep_known_languages(docs: DataFrame, least_score: float = 0.5) -> DataFrame:
     """Leave out texts without a letter or without a clear language."""
-    rows = docs.select(F.struct("*").alias("row"), "text")
-    known = detect_languages(rows, learn_languages(docs))
-    return known.where((F.col("lang_pred") != UNKNOWN) & (F.col("score") >= least_score)).select("row.*")
+    model = learn_languages(docs)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "text"):
+            names, scores = predict(model, batch.column("text").to_pylist())
+            yield batch.filter(pa.array((np.array(names) != UNKNOWN) & (scores >= least_score)))
+
+    return docs.mapInArrow(keep, docs.schema)
 
 
 def document_languages(spark: SparkSession, folder: str) -> DataFrame:

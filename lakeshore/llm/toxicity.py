@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.llm.language import Letters, stretches
 from lakeshore.llm.samples import fold, sampled_texts
-from lakeshore.llm.words import BASE, among, mix, spot
+from lakeshore.llm.words import BASE, among, mix, slices, spot
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
 
@@ -132,7 +132,7 @@ def score_toxicity(docs: DataFrame, model: Model) -> DataFrame:
     """
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         there = spot(model.keys)
-        for batch in batches:
+        for batch in slices(batches, "text"):
             texts = batch.column("text").to_pylist()
             found = [np.zeros(0, np.int64)]
             for own, hashes in features(texts):

@@ -14,6 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from lakeshore.shipping import ship_by_value
 
@@ -156,8 +157,8 @@ def among(hashes: np.ndarray, keys: np.ndarray, there: np.ndarray) -> tuple[np.n
 def slices(batches: Iterator[pa.RecordBatch], column: str, limit: int = 2 * PIECE_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut batches so that a slice's texts hold about ``limit`` bytes or one row."""
     for batch in batches:
-        sizes = batch.column(column).fill_null("").cast(pa.large_string())
-        bounds = np.frombuffer(sizes.buffers()[1], np.int64)[sizes.offset:sizes.offset + len(sizes) + 1]
+        sizes = pc.binary_length(batch.column(column)).fill_null(0)
+        bounds = np.concatenate([[0], np.cumsum(np.asarray(sizes), dtype=np.int64)])
         at = 0
         while at < batch.num_rows:
             end = max(at + 1, int(np.searchsorted(bounds, bounds[at] + limit, "right")) - 1)

@@ -26,7 +26,7 @@ def main(argv: list[str] | None = None) -> None:
 
     module_name, _, function_name = args.job.rpartition(".")
     job = getattr(importlib.import_module(f"lakeshore.{module_name}"), function_name)
-    spark = build_session(args.master) if args.master else build_session()
+    spark = build_session(args.master)
     result = job(spark, args.folder)
     if args.out:
         result.write.mode("overwrite").parquet(args.out)

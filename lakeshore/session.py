@@ -2,32 +2,28 @@
 
 Jobs that write tables (lake landings, warehouse copies, model tables,
 stream checkpoints) need a folder every executor can reach.  The cluster
-names one in ``spark.checkpoint.dir``; we read it from the session and only
-fall back to a fresh local temporary folder when it is unset (local runs
-and tests).
+names one in ``spark.checkpoint.dir``; we read it from the session.  Only a
+local master may do without: it gets a fresh temporary folder.
 """
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
 #: Session settings every job assumes: UTC wall clock for the few
 #: zone-dependent conversions, adaptive execution for partition coalescing
-#: and skew splitting, and Arrow for the pandas boundary.  The small minimum
-#: partition size only matters for small shuffles (it keeps a write of many
-#: small periods spread over several tasks); large shuffles are sized by
-#: the advisory partition size as usual.  Stream state lives in RocksDB so
+#: and skew splitting, and Arrow for the pandas boundary.  Partition counts
+#: and sizes are the cluster's business.  Stream state lives in RocksDB so
 #: large keyed state (users x products, open sessions) spills to local disk
 #: instead of the executor heap.
 DEFAULT_CONF = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     "spark.sql.sources.partitionOverwriteMode": "dynamic",
@@ -37,12 +33,19 @@ DEFAULT_CONF = {
 }
 
 
-def build_session(master: str = "local[*]", app_name: str = "lakeshore",
-                  shuffle_partitions: int = 8, extra: dict | None = None) -> SparkSession:
-    """Create (or reuse) a session with the library defaults."""
-    builder = SparkSession.builder.master(master).appName(app_name)
+def build_session(master: str | None = None, app_name: str = "lakeshore",
+                  shuffle_partitions: int | None = None, extra: dict | None = None) -> SparkSession:
+    """Create (or reuse) a session with the library defaults.
+
+    The master and the number of shuffle partitions stay as the cluster or
+    ``spark-submit`` sets them unless they are given here.
+    """
+    builder = SparkSession.builder.appName(app_name)
+    if master:
+        builder = builder.master(master)
     conf = dict(DEFAULT_CONF)
-    conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions:
+        conf["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     conf.update(extra or {})
     for key, value in conf.items():
         builder = builder.config(key, value)
@@ -55,13 +58,14 @@ def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and written tables.
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint dir);
-    only when neither is set is a new local temporary folder created and
-    registered as the context's checkpoint dir, which is what local runs
-    and tests need.
+    with neither set, a local master gets a new temporary folder and any
+    other is refused, as its executors would write to disks of their own.
     """
     sc = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
+        if not re.match(r"local(\[|$)", sc.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         sc.setCheckpointDir(tempfile.mkdtemp(prefix="lakeshore-ckpt-"))
         root = sc.getCheckpointDir()
     elif not sc.getCheckpointDir():
@@ -77,15 +81,3 @@ def work_dir(spark: SparkSession, label: str) -> str:
 def table_name(label: str) -> str:
     """A catalog table name unique to this call."""
     return f"{label}_{uuid.uuid4().hex[:10]}"
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = 100_000) -> DataFrame:
-    """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
-
-    The check reads at most ``max_rows + 1`` rows.  A larger side is left
-    to the planner, which shuffles both sides (sort-merge or shuffled hash
-    join, with adaptive skew splitting).
-    """
-    if df.limit(max_rows + 1).count() <= max_rows:
-        return F.broadcast(df)
-    return df

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 from lakeshore.functions.arith import growth, safe_ratio
 from lakeshore.functions.dates import date_from_file_name, level_from_file_name
 from lakeshore.session import work_dir
-from lakeshore.sinks.lake import write_periods
+from lakeshore.sinks.lake import by_partition
 from lakeshore.sources.tables import read_table
 
 HOUSE = "200"
@@ -95,12 +95,9 @@ def price_to_rent_rows(sales: DataFrame, leases: DataFrame, areas: list[str] | N
 
 
 def publish_by_level(ratios: DataFrame, target: str) -> None:
-    """Replace one output table per geographic level.
-
-    Written partitioned by ``level`` with dynamic partition overwrite, so a
-    run replaces exactly the levels it produced and leaves the others.
-    """
-    write_periods(ratios, target, ["level"], compression=None)
+    """Replace the whole set of output tables, one per geographic level."""
+    (by_partition(ratios, ["level"]).write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("level").parquet(target))
 
 
 def read_published(spark: SparkSession, target: str) -> DataFrame:

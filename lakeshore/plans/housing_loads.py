@@ -4,12 +4,12 @@
   parallel job, binds cells by each member's own header, marks rows with
   an empty cell as incomplete, and lands the complete rows per action,
   level and quarter as typed Parquet and as comma CSV with a header.
-  Periods already landed (recorded in the lake's period log) are skipped;
-  a period is rewritten with dynamic partition overwrite, so a rerun after
-  a stop never duplicates it.
-* ``load_warehouse`` moves landed periods not yet loaded into one
-  warehouse table per action and level (partitioned by quarter), keeping
-  only house private sales for transactions, and records them.
+  Every delivery has folders of its own in the lake and a log records its
+  members: a later delivery of a landed quarter adds to it, a rerun after
+  a stop replaces what it had begun, and logged members are skipped.
+* ``load_warehouse`` rebuilds every quarter that has newly landed members in
+  one warehouse table per action and level, keeping only house private
+  sales for transactions, and records the members.
 * ``housing_archives_to_ratio`` chains both and publishes the
   price-to-rent tables per level.
 """
@@ -23,15 +23,14 @@ from pyspark.sql import types as T
 
 from lakeshore.functions.dates import date_from_file_name
 from lakeshore.plans.housing import house_sales, publish_by_level, ratio_frame, read_published
-from lakeshore.session import bounded_broadcast, work_dir
+from lakeshore.session import checkpoint_root, work_dir
 from lakeshore.sinks.lake import by_partition, write_periods
-from lakeshore.sources.archives import archive_lines, bind_by_header, line_complete
+from lakeshore.sources.archives import archive_lines, archive_rows, bind_by_header, row_complete
 from lakeshore.sources.tables import (LEASES_NUMBER_COLUMNS, LEASES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS,
                                       SALES_TEXT_COLUMNS, read_table)
 
 ACTIONS = {"transactions": "Transactions", "leases": "Rents"}
 PERIOD = ["action", "level", "Date"]
-PERIOD_LIMIT = 1_000_000
 COLUMNS = {
     "transactions": (SALES_TEXT_COLUMNS, SALES_NUMBER_COLUMNS),
     "leases": (LEASES_TEXT_COLUMNS, LEASES_NUMBER_COLUMNS),
@@ -40,6 +39,9 @@ PERIOD_SCHEMA = T.StructType([
     T.StructField("action", T.StringType()), T.StructField("level", T.StringType()),
     T.StructField("Date", T.DateType()), T.StructField("rows", T.LongType()),
 ])
+MEMBER_SCHEMA = T.StructType([T.StructField("path", T.StringType()), T.StructField("member", T.StringType()),
+                              *PERIOD_SCHEMA.fields])
+MEMBER = ["path", "member", *PERIOD]
 
 
 def member_name_pattern(actions=None, levels=None, years=None, months=None) -> str:
@@ -53,8 +55,8 @@ def member_name_pattern(actions=None, levels=None, years=None, months=None) -> s
     return (alt(levels) + "WideRealEstate" + files + "_" + alt(years, 4) + alt(months, 2) + r"\d{2}\.csv")
 
 
-STAGED_LINES_SCHEMA = ("path string, member string, line_number bigint, line string, header string, "
-                       "level string, Date date, action string")
+STAGED_SCHEMA = ("path string, member string, names array<string>, cells array<string>, "
+                 "level string, Date date, action string")
 
 
 def table_schema(action: str) -> T.StructType:
@@ -65,17 +67,18 @@ def table_schema(action: str) -> T.StructType:
                         + [T.StructField("level", T.StringType()), T.StructField("Date", T.DateType())])
 
 
-def _period_log(spark: SparkSession, path: str) -> DataFrame:
-    """The periods recorded at ``path``; an empty log is created on first use."""
+def _member_log(spark: SparkSession, path: str) -> DataFrame:
+    """The members recorded at ``path``; an empty log is created on first use."""
     try:
-        return spark.read.schema(PERIOD_SCHEMA).parquet(path)
+        return spark.read.schema(MEMBER_SCHEMA).parquet(path)
     except AnalysisException:
-        spark.createDataFrame([], PERIOD_SCHEMA).write.mode("append").parquet(path)
-        return spark.read.schema(PERIOD_SCHEMA).parquet(path)
+        spark.createDataFrame([], MEMBER_SCHEMA).write.mode("append").parquet(path)
+        return spark.read.schema(MEMBER_SCHEMA).parquet(path)
 
 
 def read_housing(spark: SparkSession, path: str, action: str) -> DataFrame:
-    return spark.read.schema(table_schema(action)).parquet(path)
+    schema = table_schema(action)
+    return spark.read.schema(schema).parquet(path).select(*schema.names)
 
 
 def member_periods(lines: DataFrame) -> DataFrame:
@@ -86,83 +89,52 @@ def member_periods(lines: DataFrame) -> DataFrame:
                         date_from_file_name("member").alias("Date"))
 
 
-def parse_members(lines: DataFrame, action: str) -> DataFrame:
-    """Typed rows of one action's member lines, with their period and a completeness flag."""
-    text_cols, number_cols = COLUMNS[action]
-    bound = bind_by_header(lines.drop("action"), text_cols, number_cols)
-    return bound.select(F.lit(action).alias("action"), "level", "Date", "complete", *text_cols, *number_cols)
-
-
-def landed_member_names(log: DataFrame) -> list[str]:
-    """File names of the members whose periods the log records.
-
-    The list is bounded by the calendar (actions x levels x quarters), not by
-    the data, so it is fetched to hand to the unpacking tasks.
-    """
-    file_word = F.when(F.col("action") == "leases", F.lit(ACTIONS["leases"])).otherwise(F.lit(ACTIONS["transactions"]))
-    names = log.select(F.concat(F.col("level"), F.lit("WideRealEstate"), file_word, F.lit("_"),
-                                F.date_format("Date", "yyyyMMdd"), F.lit(".csv")).alias("name")).distinct()
-    return [r.name for r in names.collect()]
-
-
 def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=None, levels=None,
                   years=None, months=None, write_csv: bool = True) -> DataFrame:
     """Land the selected members as Parquet (and CSV unless ``write_csv`` is off);
     return rows read and kept per period.
 
-    Members of periods the lake's log already records are not even
-    decompressed.  The others are unpacked once: their raw lines go to a
-    staging table (which also cuts the lineage back to the Python
-    extraction), and every later step reads that table.
+    Members that the lake's log records are not even decompressed.  The
+    others are unpacked once into a staging table, which every later step
+    reads.  Rows are partitioned by level, quarter and delivery, so landing a
+    delivery again replaces exactly its own rows.
     """
     actions = list(actions or ACTIONS)
-    log_path = f"{lake}/_periods"
-    skip = landed_member_names(_period_log(spark, log_path))
-    lines = archive_lines(archives, pattern=member_name_pattern(actions, levels, years, months), skip=skip)
-    fresh = member_periods(lines)
+    log_path = f"{lake}/_members"
+    landed = _member_log(spark, log_path).groupBy("path").agg(F.collect_set("member").alias("landed"))
+    rows = archive_rows(archives.join(landed, "path", "left"), member_name_pattern(actions, levels, years, months))
     staging = work_dir(spark, "housing_staging")
-    by_partition(fresh, ["action"]).write.mode("overwrite").partitionBy("action").parquet(staging)
-    staged_lines = spark.read.schema(STAGED_LINES_SCHEMA).parquet(staging)
+    member_periods(rows).write.partitionBy("action").parquet(staging)
+    staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
+    folders = ["level", "Date", "delivery"]
     for action in actions:
         text_cols, number_cols = COLUMNS[action]
-        parsed = parse_members(staged_lines.where(F.col("action") == action), action)
-        kept = parsed.where("complete").select(*text_cols, *number_cols, "level", "Date")
-        write_periods(kept, f"{lake}/parquet/{action}", ["level", "Date"])
+        parsed = bind_by_header(staged.where(F.col("action") == action), text_cols, number_cols)
+        kept = parsed.where("complete").select(*text_cols, *number_cols, "level", "Date", F.sha1("path").alias("delivery"))
+        write_periods(kept, f"{lake}/parquet/{action}", folders)
         if write_csv:
-            write_periods(kept, f"{lake}/csv/{action}", ["level", "Date"], fmt="csv", compression=None,
-                          header=True)
-    report = (staged_lines.withColumn("complete", line_complete())
-              .groupBy("action", "level", "Date")
-              .agg(F.count(F.lit(1)).alias("rows_read"), F.count_if("complete").alias("rows_kept")))
-    report.select(*PERIOD, F.col("rows_kept").alias("rows")).write.mode("append").parquet(log_path)
-    return report
+            write_periods(kept, f"{lake}/csv/{action}", folders, fmt="csv", compression=None, header=True)
+    members = (staged.groupBy(*MEMBER).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(row_complete()).alias("rows_kept")))
+    members.select(*MEMBER, F.col("rows_kept").alias("rows")).write.mode("append").parquet(log_path)
+    return members.groupBy(*PERIOD).agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"))
 
 
 def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None) -> DataFrame:
-    """Load landed periods that the warehouse has not recorded yet; return the periods loaded."""
+    """Rebuild the quarters with landed members that the warehouse has not recorded
+    yet; return the members loaded so far."""
     actions = list(actions or ACTIONS)
-    log_path = f"{warehouse}/_periods"
-    loaded = _period_log(spark, log_path).select(*PERIOD)
-    todo = (_period_log(spark, f"{lake}/_periods").select(*PERIOD).distinct()
-            .join(loaded, PERIOD, "left_anti").checkpoint())
-    periods = bounded_broadcast(todo, PERIOD_LIMIT)
-    counts = []
+    log_path = f"{warehouse}/_members"
+    checkpoint_root(spark)
+    todo = (_member_log(spark, f"{lake}/_members").where(F.col("action").isin(actions))
+            .join(_member_log(spark, log_path).select(*MEMBER), MEMBER, "left_anti").checkpoint())
     for action in actions:
-        landed = read_housing(spark, f"{lake}/parquet/{action}", action)
-        wanted = periods.where(F.col("action") == action).drop("action")
-        rows = landed.join(wanted, ["level", "Date"], "left_semi")
+        periods = todo.where(F.col("action") == action).select("level", "Date").distinct()
+        rows = read_housing(spark, f"{lake}/parquet/{action}", action).join(periods, ["level", "Date"], "left_semi")
         if action == "transactions":
             rows = house_sales(rows)
         write_periods(rows, f"{warehouse}/{action}", ["level", "Date"], compression=None)
-        counts.append(rows.groupBy("level", "Date").agg(F.count(F.lit(1)).alias("rows"))
-                      .select(F.lit(action).alias("action"), "level", "Date", "rows"))
-    loaded_now = counts[0]
-    for c in counts[1:]:
-        loaded_now = loaded_now.unionByName(c)
-    done = (todo.join(loaded_now, PERIOD, "left")
-            .select(*PERIOD, F.coalesce("rows", F.lit(0)).cast("long").alias("rows")))
-    done.write.mode("append").parquet(log_path)
-    return spark.read.schema(PERIOD_SCHEMA).parquet(log_path)
+    todo.write.mode("append").parquet(log_path)
+    return spark.read.schema(MEMBER_SCHEMA).parquet(log_path)
 
 
 def warehouse_counts(spark: SparkSession, warehouse: str, actions=None) -> DataFrame:
@@ -249,7 +221,7 @@ def housing_reload_restart(spark: SparkSession, folder: str, base: str | None =
         snapshot = f"{base}/counts_{run}"
         counts.write.mode("overwrite").parquet(snapshot)
         runs.append(spark.read.schema(PERIOD_SCHEMA).parquet(snapshot).withColumnRenamed("rows", f"rows_{run}"))
-    periods = _period_log(spark, f"{base}/lake/_periods").select(*PERIOD).distinct()
+    periods = _member_log(spark, f"{base}/lake/_members").select(*PERIOD).distinct()
     return (periods.join(runs[0], PERIOD, "left").join(runs[1], PERIOD, "left")
             .select(*PERIOD, F.coalesce("rows_first", F.lit(0)).cast("long").alias("rows_first"),
                     F.coalesce("rows_second", F.lit(0)).cast("long").alias("rows_second")))

@@ -3,15 +3,17 @@
 Archives arrive as rows of Spark's ``binaryFile`` source (``path``,
 ``modificationTime``, ``length``, ``content``).  A zip does not split, so
 each archive is unpacked by one Python task (``mapInArrow``), member by
-member, streaming lines out in bounded Arrow batches; everything after
-that (splitting cells, binding them to the header by name, typing,
-filtering) is native Spark.
+member, streaming lines or records out in bounded Arrow batches; binding
+cells to the header by name, typing and filtering are native Spark.
 """
 
 from __future__ import annotations
 
+import csv
 import io
+import itertools
 import re
+import sys
 import zipfile
 from collections.abc import Iterator
 
@@ -26,6 +28,8 @@ ship_by_value(__name__)
 LINE_SCHEMA = "path string, member string, line_number bigint, line string, header string"
 _ARROW_SCHEMA = pa.schema([("path", pa.string()), ("member", pa.string()), ("line_number", pa.int64()),
                            ("line", pa.string()), ("header", pa.string())])
+_ROWS_SCHEMA = pa.schema([("path", pa.string()), ("member", pa.string()), ("names", pa.list_(pa.string())),
+                          ("cells", pa.list_(pa.string()))])
 BATCH_LINES = 8192
 
 
@@ -42,13 +46,12 @@ def _strip_ending(line: str) -> str:
     return line
 
 
-def _member_lines(path: str, content: bytes, wanted: re.Pattern | None,
-                  skip: frozenset) -> Iterator[pa.RecordBatch]:
+def _member_lines(path: str, content: bytes, wanted: re.Pattern | None) -> Iterator[pa.RecordBatch]:
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for info in archive.infolist():
             name = info.filename
             base = name.rsplit("/", 1)[-1]
-            if info.is_dir() or base in skip or (wanted is not None and not wanted.fullmatch(base)):
+            if info.is_dir() or (wanted is not None and not wanted.fullmatch(base)):
                 continue
             with archive.open(info) as raw:
                 # utf-8-sig drops a byte-order mark before the header, if any.
@@ -79,7 +82,7 @@ def _batch(path, member, numbers, lines, header) -> pa.RecordBatch:
         schema=_ARROW_SCHEMA)
 
 
-def _extractor(member_pattern: str | None, skip: frozenset):
+def _extractor(member_pattern: str | None):
     wanted = re.compile(member_pattern) if member_pattern else None
 
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,7 +90,7 @@ def _extractor(member_pattern: str | None, skip: frozenset):
             paths = batch.column("path").to_pylist()
             contents = batch.column("content")
             for i, path in enumerate(paths):
-                yield from _member_lines(path, contents[i].as_py(), wanted, skip)
+                yield from _member_lines(path, contents[i].as_py(), wanted)
     return extract
 
 
@@ -99,48 +102,76 @@ def member_pattern(names: list[str] | None) -> str | None:
 
 
 def archive_lines(archives: DataFrame, members: list[str] | None = None,
-                  pattern: str | None = None, skip=()) -> DataFrame:
+                  pattern: str | None = None) -> DataFrame:
     """One row per data line of each selected member of each archive:
     ``path``, ``member``, ``line_number`` (1 for the first line after the
     header), ``line`` (without its ending) and the member's ``header`` line.
 
     Select members by exact names (``members``) or by a regular expression
-    on the file name (``pattern``); members named in ``skip`` are not
-    decompressed.  An archive without a selected member contributes nothing.
+    on the file name (``pattern``).  An archive without a selected member
+    contributes nothing.
     """
     pat = pattern if pattern is not None else member_pattern(members)
-    return archives.select("path", "content").mapInArrow(_extractor(pat, frozenset(skip)), LINE_SCHEMA)
+    return archives.select("path", "content").mapInArrow(_extractor(pat), LINE_SCHEMA)
 
 
-def _named_cells(sep: str) -> Column:
-    """(name, cell) pairs of a line for every non-empty name in its header, by position."""
-    names = F.split(F.col("header"), re.escape(sep), -1)
-    cells = F.split(F.col("line"), re.escape(sep), -1)
-    pairs = F.transform(names, lambda h, i: F.struct(h.alias("k"), F.get(cells, i).alias("v")))
-    return F.filter(pairs, lambda p: p["k"] != F.lit(""))
+def _member_rows(path: str, content: bytes, wanted: re.Pattern, landed: frozenset, sep: str) -> Iterator[pa.RecordBatch]:
+    csv.field_size_limit(sys.maxsize)
+    with zipfile.ZipFile(io.BytesIO(content)) as archive:
+        for info in archive.infolist():
+            if info.is_dir() or info.filename in landed or not wanted.fullmatch(info.filename.rsplit("/", 1)[-1]):
+                continue
+            with archive.open(info) as raw:
+                rows = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline=""), delimiter=sep)
+                names = next(rows, [])
+                while cells := list(itertools.islice(rows, BATCH_LINES)):
+                    yield pa.RecordBatch.from_pydict({"path": [path] * len(cells), "member": [info.filename] * len(cells),
+                                                      "names": [names] * len(cells), "cells": cells}, schema=_ROWS_SCHEMA)
 
 
-def line_complete(sep: str = ";") -> Column:
-    """True when every column named in the line's header has a non-empty cell."""
-    return F.forall(_named_cells(sep), lambda p: F.coalesce(p["v"], F.lit("")) != F.lit(""))
+def archive_rows(archives: DataFrame, pattern: str = ".*", sep: str = ";") -> DataFrame:
+    """One row per record of each selected member: ``path``, ``member``, the
+    header's ``names`` and the record's ``cells``.
 
+    Quoted cells may hold separators, doubled quotes and line breaks.
+    ``pattern`` selects members by file name; members that an archive lists
+    in a ``landed`` column, if there is one, are not decompressed.
+    """
+    wanted = re.compile(pattern)
+    if "landed" not in archives.columns:
+        archives = archives.withColumn("landed", F.lit(None).cast("array<string>"))
 
-def bind_by_header(lines: DataFrame, text_columns: list[str], number_columns: list[str],
-                   sep: str = ";") -> DataFrame:
-    """Split each line on ``sep`` and bind cells to the member's own header by name.
+    def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for path, content, landed in zip(*(batch.column(c) for c in ("path", "content", "landed"))):
+                yield from _member_rows(path.as_py(), content.as_py(), wanted, frozenset(landed.as_py() or ()), sep)
 
-    Adds ``complete`` (every column the member's header names has a
-    non-empty cell), the text columns as strings (empty cell -> null) and
-    the number columns as doubles; columns a member lacks are null.
-    """
-    cell_map = F.map_from_entries(_named_cells(sep))
-    complete = line_complete(sep)
+    return archives.select("path", "content", "landed").mapInArrow(
+        extract, "path string, member string, names array<string>, cells array<string>")
 
+
+def _named_cells() -> Column:
+    """(name, cell) pairs of a record for every non-empty name in its header, by position."""
+    pairs = F.transform("names", lambda name, i: F.struct(name.alias("k"), F.get("cells", i).alias("v")))
+    return F.filter(pairs, lambda pair: pair["k"] != F.lit(""))
+
+
+def row_complete() -> Column:
+    """True when every column named in the record's header has a non-empty cell."""
+    return F.forall(_named_cells(), lambda pair: F.coalesce(pair["v"], F.lit("")) != F.lit(""))
+
+
+def bind_by_header(rows: DataFrame, text_columns: list[str], number_columns: list[str]) -> DataFrame:
+    """Bind each record's cells to columns by the names in its member's own header.
+
+    Adds ``complete`` (every column the header names has a non-empty cell),
+    the text columns as strings (empty cell -> null) and the number columns
+    as doubles; columns a member lacks are null.
+    """
     def cell(name: str) -> Column:
         return F.nullif(F.try_element_at(F.col("_cells"), F.lit(name)), F.lit(""))
 
-    staged = lines.withColumn("_cells", cell_map).withColumn("complete", complete)
+    staged = rows.withColumn("_cells", F.map_from_entries(_named_cells())).withColumn("complete", row_complete())
     typed = ([cell(c).alias(c) for c in text_columns]
              + [cell(c).try_cast("double").alias(c) for c in number_columns])
-    keep = [c for c in lines.columns if c not in ("line", "header")]
-    return staged.select(*keep, "complete", *typed)
+    return staged.select(*(c for c in rows.columns if c not in ("names", "cells")), "complete", *typed)

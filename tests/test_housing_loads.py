@@ -259,3 +259,67 @@ def test_archives_read_from_files(spark, tmp_path):
     archives = read_archives(spark, str(tmp_path / "landing" / "*"))
     lines = archive_lines(archives).collect()
     assert [(r.member, r.line_number) for r in lines] == [("NationalWideRealEstateRents_20200331.csv", 1)]
+
+
+def rents(quarter: str, *areas: str) -> dict[str, str]:
+    rows = "".join(f"{area};Bel;Bel;Bel;NEW;PRIVATE;PRIVATE;10;1;600;3;4;5;6;7;8;9\r\n" for area in areas)
+    return {f"NationalWideRealEstateRents_{quarter}.csv": f"{RENTS_HEAD}\r\n{rows}"}
+
+
+def deliveries(spark, **members: dict[str, str]):
+    rows = [(f"file:/l/{name}.zip", dt.datetime(2020, 7, 1), 1, _zip(files)) for name, files in members.items()]
+    return spark.createDataFrame(rows, "path string, modificationTime timestamp, length bigint, content binary")
+
+
+def loaded_areas(spark, base):
+    L.load_warehouse(spark, f"{base}/lake", f"{base}/warehouse", ["leases"])
+    return sorted(r.NISCode for r in L.read_housing(spark, f"{base}/warehouse/leases", "leases").collect())
+
+
+def test_later_delivery_adds_to_a_landed_quarter(spark, tmp_path):
+    first, second = rents("20200331", "01000", "01000"), rents("20200331", "02000")
+    assert L.land_archives(spark, deliveries(spark, a=first), f"{tmp_path}/lake").count() == 1
+    assert loaded_areas(spark, tmp_path) == ["01000", "01000"]
+    report = L.land_archives(spark, deliveries(spark, a=first, b=second), f"{tmp_path}/lake").collect()
+    assert [(r.rows_read, r.rows_kept) for r in report] == [(1, 1)]
+    assert loaded_areas(spark, tmp_path) == loaded_areas(spark, tmp_path) == ["01000", "01000", "02000"]
+
+
+def test_landing_resumes_after_a_stop(spark, tmp_path, monkeypatch):
+    archives = deliveries(spark, a=rents("20200331", "01000") | {
+        "NationalWideRealEstateTransactions_20200331.csv": SALES_HEAD + "\r\n01000;0;B;B;B;VENTEIMMEUB;200;2;1;2;3;4;5;6\r\n"})
+    write = L.write_periods
+
+    def stops(rows, path, *args, **kwargs):
+        if "csv" in path:
+            raise RuntimeError("stopped")
+        write(rows, path, *args, **kwargs)
+
+    monkeypatch.setattr(L, "write_periods", stops)
+    with pytest.raises(RuntimeError):
+        L.land_archives(spark, archives, f"{tmp_path}/lake")
+    assert L.read_housing(spark, f"{tmp_path}/lake/parquet/transactions", "transactions").count() == 1
+    monkeypatch.setattr(L, "write_periods", write)
+    assert L.land_archives(spark, archives, f"{tmp_path}/lake").count() == 2
+    assert L.read_housing(spark, f"{tmp_path}/lake/parquet/transactions", "transactions").count() == 1
+    assert loaded_areas(spark, tmp_path) == ["01000"]
+
+
+def test_quoted_cells_keep_their_columns(spark, tmp_path):
+    # Made-up member whose quoted names hold a separator, a quote and a line break.
+    row = '01000;"Bel; ""Gium""\nNord";Bel;"Bel";NEW;PRIVATE;PRIVATE;10;1;600;3;4;5;6;7;8;9\r\n'
+    archives = deliveries(spark, a={"NationalWideRealEstateRents_20200331.csv": f"{RENTS_HEAD}\r\n{row}"})
+    L.land_archives(spark, archives, f"{tmp_path}/lake")
+    found = L.read_housing(spark, f"{tmp_path}/lake/parquet/leases", "leases").collect()
+    assert [(r.NameFre, r.NameGer, r.RentP50) for r in found] == [('Bel; "Gium"\nNord', "Bel", 600.0)]
+
+
+def test_published_ratios_are_replaced_whole(spark, tmp_path):
+    from lakeshore.plans.housing import publish_by_level, ratio_frame, read_published
+    from lakeshore.sources.tables import read_tables
+    ratios = ratio_frame(*read_tables(spark, scale_dir("sf0.01"), "housing_sales", "housing_leases"))
+    publish_by_level(ratios, f"{tmp_path}/ratio")
+    level = ratios.first().level
+    fewer = ratios.where(F.col("level") != level)
+    publish_by_level(fewer, f"{tmp_path}/ratio")
+    assert read_published(spark, f"{tmp_path}/ratio").count() == fewer.count() < ratios.count()

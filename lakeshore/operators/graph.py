@@ -25,13 +25,13 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
     ``edges`` has ``src``, ``dst`` and ``weight``.  Nodes are every ``src``
     and ``dst``.  rank(v) = (1-d)/N + d*(sum over u->v of rank(u)*w(u,v)/out(u)
     + mass of nodes without outgoing edges / N), iterated from 1/N until the
-    total absolute change is below ``tolerance``.
+    total absolute change is below ``tolerance``.  Raises ``RuntimeError`` if
+    that takes more than ``max_iterations``.
     """
-    spark = edges.sparkSession
-    checkpoint_root(spark)
+    checkpoint_root(edges.sparkSession)
+    edges = edges.groupBy("src", "dst").agg(F.sum("weight").alias("weight")).checkpoint()
     out_weight = edges.groupBy("src").agg(F.sum("weight").alias("out"))
-    links = (edges.groupBy("src", "dst").agg(F.sum("weight").alias("w"))
-             .join(out_weight, "src").select("src", "dst", (F.col("w") / F.col("out")).alias("p"))).checkpoint()
+    links = edges.join(out_weight, "src").select("src", "dst", (F.col("weight") / F.col("out")).alias("p")).checkpoint()
     nodes = (links.select(F.col("src").alias("node")).union(links.select(F.col("dst").alias("node")))
              .union(edges.select(F.col("dst").alias("node"))).distinct()
              .join(out_weight.select(F.col("src").alias("node"), F.lit(True).alias("has_out")), "node", "left")
@@ -52,8 +52,8 @@ def weighted_pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float
         change = new.agg(F.sum(F.abs(F.col("rank") - F.col("previous")))).first()[0]
         ranks = new.drop("previous")
         if change < tolerance:
-            break
-    return ranks.select("node", "rank")
+            return ranks.select("node", "rank")
+    raise RuntimeError(f"ranks still change by {change} after {max_iterations} iterations")
 
 
 def hops_from(edges: DataFrame, source, max_hops: int | None = None) -> DataFrame:

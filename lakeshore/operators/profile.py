@@ -68,13 +68,9 @@ def describe_numeric(df: DataFrame, columns: list[str],
 
 def null_counts(df: DataFrame, fills: dict | None = None) -> DataFrame:
     """Nulls per column, before and after ``df.na.fill(fills)``, in one pass."""
-    fills = fills or {}
-    aggs = []
-    for c in df.columns:
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"b_{c}"))
-        after = F.col(c).isNull() if c not in fills else F.lit(False)
-        aggs.append(F.count_if(after).alias(f"a_{c}"))
-    wide = df.agg(*aggs)
+    filled = df.select(F.struct("*").alias("before")).select("before", "before.*").na.fill(fills or {})
+    wide = filled.agg(*(F.count_if(column.isNull()).alias(f"{when}_{c}") for c in df.columns
+                        for when, column in (("b", F.col("before")[c]), ("a", F.col(c)))))
     rows = F.explode(F.array(*[
         F.struct(F.lit(c).alias("column_name"), F.col(f"b_{c}").alias("nulls_before"),
                  F.col(f"a_{c}").alias("nulls_after")) for c in df.columns

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from lakeshore.functions.dates import file_month, month_label
 from lakeshore.operators.checks import check_not_null, check_unique, failing_count
 from lakeshore.operators.profile import describe_numeric, null_counts, schema_report
-from lakeshore.session import bounded_broadcast, table_name, work_dir
+from lakeshore.session import table_name, work_dir
 from lakeshore.sinks.lake import by_partition
 from lakeshore.sources.tables import read_table
 
@@ -79,9 +79,8 @@ def zone_dimension(zones: DataFrame) -> DataFrame:
 
 def trip_facts(staged: DataFrame, dim: DataFrame) -> DataFrame:
     """Trips whose both ends are known zones (borough not 'Unknown'), with
-    borough and zone at each end.  The dimension is filtered first and
-    broadcast (after a size check) to both joins."""
-    known = bounded_broadcast(dim.where(~F.col("borough").eqNullSafe("Unknown")))
+    borough and zone at each end.  The dimension is filtered before both joins."""
+    known = dim.where(~F.col("borough").eqNullSafe("Unknown"))
     pu = known.select(F.col("locationid").alias("pickup_locationid"),
                       F.col("borough").alias("pickup_borough"), F.col("zone").alias("pickup_zone"))
     do = known.select(F.col("locationid").alias("dropoff_locationid"),
@@ -182,39 +181,29 @@ def first_failed_rule():
 CLEAN = "clean"
 
 
-def split_by_quality(cab: DataFrame, target: str) -> tuple[str, str]:
+def split_by_quality(cab: DataFrame, target: str) -> DataFrame:
     """Label every row with its first failed rule (or 'clean') and write all rows in
-    one pass, partitioned by that label.
-
-    The source is scanned once.  The ``quality=clean`` folder is the clean
-    table (its rows carry no label column); the other folders form the
-    quarantine table, read through ``quarantined``.  Returns both locations.
-    """
+    one pass without a shuffle, partitioned by that label; return them as read back."""
     labelled = cab.withColumn("quality", F.coalesce(first_failed_rule(), F.lit(CLEAN)))
-    (by_partition(labelled, ["quality"]).write.mode("overwrite").partitionBy("quality").parquet(target))
-    return f"{target}/quality={CLEAN}", target
-
-
-def quarantined(spark: SparkSession, target: str) -> DataFrame:
-    """Quarantined rows with the rule they failed first (partition pruning skips the clean folder)."""
-    rows = spark.read.parquet(target)
-    return (rows.where(F.col("quality") != F.lit(CLEAN))
-            .select(*QUARANTINE_COLUMNS, F.col("quality").alias("reason")))
+    labelled.write.mode("overwrite").partitionBy("quality").parquet(target)
+    return cab.sparkSession.read.schema(labelled.schema).parquet(target)
 
 
 def trip_quality_quarantine(spark: SparkSession, folder: str, clean_table: str | None = None,
-                            quarantine_view: str = "cab_trips_quarantine") -> DataFrame:
+                            quarantine_table: str | None = None) -> DataFrame:
     """Split street-cab trips into a clean table and a quarantine table; return the quarantine.
 
-    The clean rows are registered as a catalog table over their folder and
-    the quarantined rows, with their reason, as a view over the others.  The
-    clean table gets a new name unless one is given.
+    The clean table stands over the folder of clean rows; quarantined rows
+    are stored with the rule they failed first.  Either may be empty.  Both
+    tables get new names unless names are given.
     """
+    cab = read_table(spark, folder, "cab_trips")
     target = work_dir(spark, "trip_quality")
-    clean_path, checked = split_by_quality(read_table(spark, folder, "cab_trips"), target)
-    spark.catalog.createTable(clean_table or table_name("cab_trips_clean"), path=clean_path, source="parquet")
-    quarantined(spark, checked).createOrReplaceTempView(quarantine_view)
-    return spark.table(quarantine_view)
+    checked = split_by_quality(cab, target)
+    spark.catalog.createTable(clean_table or table_name("cab_trips_clean"), path=f"{target}/quality={CLEAN}",
+                              source="parquet", schema=cab.schema)
+    quarantined = checked.where(F.col("quality") != CLEAN).select(*QUARANTINE_COLUMNS, F.col("quality").alias("reason"))
+    return materialize(quarantined, quarantine_table or table_name("cab_trips_quarantine"))
 
 
 # --------------------------------------------------------------------------

@@ -8,7 +8,9 @@ partitioned by them.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import logging
+
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -21,6 +23,7 @@ from lakeshore.sources.tables import FHV_SCHEMA, read_table, table_path
 
 LAKE_TRIP_COLUMNS = ["pickup_datetime", "dropoff_datetime", "PULocationID", "DOLocationID", "passenger_count",
                      "trip_distance", "fare_amount", "tip_amount", "total_amount"]
+logger = logging.getLogger(__name__)
 
 
 def parse_timestamps(df: DataFrame, columns=("pickup_datetime", "dropoff_datetime"), lenient: bool = False) -> DataFrame:
@@ -88,17 +91,20 @@ def cab_lake_period_scan(spark: SparkSession, folder: str, lake: str | None = No
     return read_cab_periods(spark, lake, cab, colours, file_months).select("color", "file_month", *LAKE_TRIP_COLUMNS)
 
 
-def load_cab_files(cab: DataFrame, table: str, path: str | None = None) -> DataFrame:
+def load_cab_files(cab: DataFrame, table: str, path: str | None = None) -> tuple[DataFrame, int]:
     """Append landed files to a warehouse table with missing passenger counts set to 0;
-    return rows loaded per file."""
-    append_table(cab.na.fill({"passenger_count": 0}), table, path)
-    return cab.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded"))
+    return rows loaded per file and, counted while writing, in total."""
+    loaded = Observation("loaded")
+    filled = cab.na.fill({"passenger_count": 0})
+    append_table(filled.observe(loaded, F.count(F.lit(1)).alias("rows")), table, path)
+    return cab.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows_loaded")), loaded.get["rows"]
 
 
 def trips_lake_to_warehouse(spark: SparkSession, folder: str, table: str | None = None) -> DataFrame:
     """Append every landed street-cab file to a warehouse table; rows loaded per file."""
     table = table or table_name("cab_trips_loaded")
-    report = load_cab_files(read_table(spark, folder, "cab_trips"), table, work_dir(spark, table))
+    report, total = load_cab_files(read_table(spark, folder, "cab_trips"), table, work_dir(spark, table))
+    logger.info("%s: %d rows loaded in total", table, total)
     return report
 
 
@@ -154,11 +160,10 @@ def fhv_warehouse_layouts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fhvhv_csv_to_parquet(spark: SparkSession, folder: str, target: str | None = None, files: int = 12) -> DataFrame:
-    """Read for-hire trips with the declared schema and rewrite them as twelve even files, twice."""
+    """Read for-hire trips with the declared schema and rewrite them as twelve even files."""
     target = target or work_dir(spark, "fhvhv_parquet")
     trips = spark.read.schema(FHV_SCHEMA).parquet(table_path(folder, "fhv_trips"))
-    for _ in range(2):
-        write_even_files(trips, target, files)
+    write_even_files(trips, target, files)
     return spark.read.schema(FHV_SCHEMA).parquet(target)
 
 

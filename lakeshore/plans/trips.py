@@ -19,11 +19,8 @@ from lakeshore.functions.base_id import add_base_id, base_id_udf
 from lakeshore.functions.dates import (duration_hours, duration_minutes, file_month,
                                        month_label, service_of, truncate_to_day)
 from lakeshore.operators.relational import max_and_count_at_max, rows_at_max, top_k
-from lakeshore.session import bounded_broadcast
 from lakeshore.sources.tables import read_table
 
-ZONE_ROWS_LIMIT = 100_000
-
 
 def _day(value) -> dt.date:
     return value if isinstance(value, dt.date) else dt.date.fromisoformat(str(value))
@@ -34,10 +31,6 @@ def green(cab: DataFrame) -> DataFrame:
     return cab.where(F.col("source_file").startswith("green_"))
 
 
-def zones_dim(zones: DataFrame) -> DataFrame:
-    return bounded_broadcast(zones, ZONE_ROWS_LIMIT)
-
-
 # --------------------------------------------------------------------------
 # Counts on a day
 
@@ -101,7 +94,7 @@ def longest_distance_day(spark: SparkSession, folder: str) -> DataFrame:
 
 def tip_dropoff_zones(cab: DataFrame, zones: DataFrame, zone: str) -> DataFrame:
     """Among pickups in the zone named exactly ``zone``, the dropoff zone of each largest tip."""
-    z = zones_dim(zones)
+    z = zones
     pickup_ids = z.where(F.col("Zone") == F.lit(zone)).select(F.col("LocationID").alias("PULocationID"))
     dropoffs = z.select(F.col("LocationID").alias("DOLocationID"), F.col("Zone").alias("DOZone"))
     candidates = (cab.select("PULocationID", "DOLocationID", "tip_amount")
@@ -144,7 +137,7 @@ def pickups_per_zone_name(trips: DataFrame, zones: DataFrame) -> DataFrame:
     The zone lookup is broadcast, so the join runs map-side; the count is
     pre-aggregated per task before its single shuffle.
     """
-    z = zones_dim(zones).select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("PUZone"))
+    z = zones.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("PUZone"))
     return (trips.select("PULocationID").join(z, "PULocationID")
             .groupBy("PUZone").agg(F.count(F.lit(1)).alias("count"))
             .orderBy(F.col("count").desc(), F.col("PUZone").asc_nulls_last()))
@@ -162,7 +155,7 @@ def zone_pair_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
     two broadcast joins on the much smaller pair table.
     """
     cab = read_table(spark, folder, "cab_trips")
-    z = zones_dim(read_table(spark, folder, "taxi_zones"))
+    z = read_table(spark, folder, "taxi_zones")
     pairs = cab.groupBy("PULocationID", "DOLocationID").agg(
         F.count(F.lit(1)).alias("trips"), F.sum("fare_amount").alias("total_fare"))
     pu = z.select(F.col("LocationID").alias("PULocationID"), F.col("Zone").alias("pickup_zone"))
@@ -174,7 +167,7 @@ def zone_pair_trip_counts(spark: SparkSession, folder: str) -> DataFrame:
 def hourly_pickups_by_borough(spark: SparkSession, folder: str) -> DataFrame:
     """Street-cab pickups per borough and hour of day."""
     cab = read_table(spark, folder, "cab_trips")
-    z = zones_dim(read_table(spark, folder, "taxi_zones")).select(
+    z = read_table(spark, folder, "taxi_zones").select(
         F.col("LocationID").alias("PULocationID"), "Borough")
     return (cab.select("PULocationID", F.hour("pickup_datetime").alias("hour")).join(z, "PULocationID")
             .groupBy("Borough", "hour").agg(F.count(F.lit(1)).alias("trips")))
@@ -236,8 +229,9 @@ def approx_distinct_bases(spark: SparkSession, folder: str, lg_config_k: int = 1
     tasks); they count exactly while a month has few distinct values.
     """
     fhv = read_table(spark, folder, "fhv_trips")
+    marked = F.concat(F.lit("="), F.col("Affiliated_base_number"))  # a sketch skips empty text
     return (fhv.groupBy(month_label("pickup_datetime").alias("month"))
-            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("Affiliated_base_number", lg_config_k))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg(marked, lg_config_k))
                  .cast("double").alias("approx_bases")))
 
 

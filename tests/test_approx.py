@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import bisect
+import datetime as dt
 
 import pytest
 
@@ -45,3 +46,9 @@ def test_duration_quantiles_rank_error(spark, scale):
             lo = bisect.bisect_left(values, v - 1e-9) / n
             hi = bisect.bisect_right(values, v + 1e-9) / n
             assert lo - 0.01 <= q <= hi + 0.01, (r.month, q, v)
+
+
+def test_empty_text_is_a_distinct_base(spark, tmp_path):
+    rows = [(dt.datetime(2019, 1, 1), base) for base in ("a", "", None, "a")]
+    spark.createDataFrame(rows, "pickup_datetime timestamp_ntz, Affiliated_base_number string").write.parquet(f"{tmp_path}/fhv_trips.parquet")
+    assert trips.approx_distinct_bases(spark, str(tmp_path)).first().approx_bases == 2

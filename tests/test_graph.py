@@ -85,3 +85,9 @@ def test_reachability_matches_bfs(spark):
     edges = duck(folder).execute("SELECT DISTINCT PULocationID, DOLocationID FROM cab_trips").fetchall()
     got = {r.LocationID: r.hops for r in graph.zone_reachability_hops(spark, folder).collect()}
     assert got == brute_hops(edges, 1)
+
+
+def test_unconverged_ranks_are_an_error(spark):
+    edges = spark.createDataFrame([("a", "b", 1.0), ("b", "c", 1.0), ("c", "a", 2.0), ("a", "c", 1.0)], "src string, dst string, weight double")
+    with pytest.raises(RuntimeError):
+        weighted_pagerank(edges, max_iterations=2)

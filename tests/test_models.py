@@ -55,26 +55,31 @@ def test_checks_find_planted_faults(spark):
     assert check_not_null(df, "id").count() == 2
 
 
-def test_quality_split_writes_clean_and_quarantine_tables(spark, sf001):
+def test_quality_split_covers_all_rows(spark, sf001):
     import tempfile
 
     from lakeshore.sources.tables import read_table
     from tests.plan_text import plan_of
     cab = read_table(spark, sf001, "cab_trips")
-    clean_path, target = M.split_by_quality(cab, tempfile.mkdtemp(prefix="quality-") + "/checked")
-    clean = spark.read.parquet(clean_path)
-    quarantine = M.quarantined(spark, target)
-    assert clean.columns == cab.columns
-    assert clean.count() + quarantine.count() == cab.count()
-    assert "PartitionFilters: [isnotnull(quality" in plan_of(quarantine)
+    checked = M.split_by_quality(cab, tempfile.mkdtemp(prefix="quality-") + "/checked")
+    assert checked.columns == [*cab.columns, "quality"] and checked.count() == cab.count()
+    assert "PartitionFilters: [isnotnull(quality" in plan_of(checked.where("quality <> 'clean'"))
 
 
 def test_quarantine_job_registers_both_tables(spark, sf001):
-    quarantine = M.trip_quality_quarantine(spark, sf001, clean_table="quality_test_clean")
+    quarantine = M.trip_quality_quarantine(spark, sf001, "quality_test_clean", "quality_test_quarantine")
     clean = spark.table("quality_test_clean")
     total = spark.read.parquet(f"{sf001}/cab_trips.parquet").count()
     assert clean.count() + quarantine.count() == total
-    assert "reason" in spark.table("cab_trips_quarantine").columns and "quality" not in clean.columns
+    assert "reason" in spark.table("quality_test_quarantine").columns and "quality" not in clean.columns
+
+
+def test_quarantine_works_without_clean_or_failed_rows(spark, sf001, tmp_path):
+    cab = spark.read.parquet(f"{sf001}/cab_trips.parquet")
+    for name, rows in (("no_clean", cab.where("fare_amount < 0")), ("none", cab.where("false"))):
+        rows.write.parquet(f"{tmp_path}/{name}/cab_trips.parquet")
+        found = M.trip_quality_quarantine(spark, f"{tmp_path}/{name}", f"clean_{name}")
+        assert found.count() == rows.count() and spark.table(f"clean_{name}").count() == 0
 
 
 def test_null_counts_before_and_after_fill(spark):

@@ -82,3 +82,10 @@ def test_fhv_month_rerun_replaces_it(spark, sf001):
     assert first == again
     assert glob.glob(f"{lake}/file_month=2019-03/*.gz.parquet")
     assert dict(spark.read.parquet(lake).dtypes)["dispatching_base_num"] == "string"
+
+
+def test_warehouse_load_reports_its_total(spark, sf0001):
+    cab = read_table(spark, sf0001, "cab_trips")
+    report, total = L.load_cab_files(cab, "cab_total_test")
+    assert total == cab.count() == report.agg({"rows_loaded": "sum"}).first()[0]
+    assert spark.table("cab_total_test").where("passenger_count is null").count() == 0

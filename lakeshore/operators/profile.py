@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+from operator import or_
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from lakeshore.session import checkpoint_root
+
 
 def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
     """(column_name, value) rows for the given numeric columns, nulls dropped."""
@@ -20,36 +25,35 @@ def describe_numeric(df: DataFrame, columns: list[str],
     """count, mean, sample std, min, exact quantiles and max per column.
 
     The data is read once, into a histogram of distinct values per column
-    (pre-aggregated map-side).  Everything else comes from the histogram:
-    a window over each column's sorted values gives running counts and the
-    column totals, the mean and the two-pass sample deviation are weighted
-    sums over it, and each quantile (linear interpolation between the order
-    statistics at position q*(count-1)) reads the one or two histogram rows
-    that cover its ranks.  Only one column's histogram is ever sorted in one
-    task, and that sort spills; no value list is collected.
+    (pre-aggregated map-side) that is range-partitioned by column and value,
+    so that one column spreads over many tasks.  Totals per partition tell
+    which partitions hold the order statistics at position q*(count-1);
+    only those few are sorted.
     """
     hist = _long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    by_value = Window.partitionBy("column_name").orderBy("value")
-    running = by_value.rowsBetween(Window.unboundedPreceding, 0)
-    whole = by_value.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    ranked = hist.select(
-        "column_name", "value", "n",
-        F.sum("n").over(running).alias("upto"),
-        F.sum("n").over(whole).alias("count"),
-        (F.sum(F.col("n") * F.col("value")).over(whole) / F.sum("n").over(whole)).alias("mean"))
-    ranked = ranked.withColumn("from", F.col("upto") - F.col("n"))
-    picks = []
-    for i, q in enumerate(quantiles):
-        pos = F.lit(q) * (F.col("count") - 1)
-        lo, hi = F.floor(pos), F.ceil(pos)
-        picks += [
-            F.max(F.when((F.col("from") <= lo) & (lo < F.col("upto")), F.col("value"))).alias(f"lo{i}"),
-            F.max(F.when((F.col("from") <= hi) & (hi < F.col("upto")), F.col("value"))).alias(f"hi{i}"),
-        ]
-    squares = F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2)
-    out = ranked.groupBy("column_name").agg(
-        F.first("count").cast("long").alias("count"), F.first("mean").alias("mean"),
-        squares.alias("squares"), F.min("value").alias("min"), F.max("value").alias("max"), *picks)
+    checkpoint_root(df.sparkSession)
+    # The checkpoint fixes which partition holds which values.
+    hist = (hist.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()).checkpoint())
+    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = (hist.groupBy("column_name", "part").agg(F.sum("n").alias("rows"))
+             .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
+    whole = hist.groupBy("column_name").agg(
+        F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+
+    ranks = [rank(F.lit(q) * (F.col("count") - 1)) for q in quantiles for rank in (F.floor, F.ceil)]
+    holds = reduce(or_, ((r >= F.col("before")) & (r < F.col("before") + F.col("rows")) for r in ranks))
+    wanted = parts.join(whole.select("column_name", "count"), "column_name").where(holds).drop("rows")
+    upto = F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value")) + F.col("before")
+    ranked = hist.join(F.broadcast(wanted), ["column_name", "part"]).withColumn("upto", upto)
+    names = [f"{edge}{i}" for i in range(len(quantiles)) for edge in ("lo", "hi")]
+    picks = ranked.groupBy("column_name").agg(*(
+        F.max(F.when((F.col("upto") - F.col("n") <= r) & (r < F.col("upto")), F.col("value"))).alias(name)
+        for name, r in zip(names, ranks)))
+    means = whole.select("column_name", "mean")
+    squares = (hist.join(F.broadcast(means), "column_name").groupBy("column_name")
+               .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("squares")))
+    out = whole.join(squares, "column_name").join(picks, "column_name")
     std = F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1)))
     names = [f"p{int(round(q * 100))}" for q in quantiles]
     qcols = []

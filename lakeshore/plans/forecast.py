@@ -1,10 +1,11 @@
 """Per-area trend forecasts of the quarterly housing figures.
 
 Each area's quarterly median rent and price-to-rent ratio get an
-ordinary least-squares line over the quarter index; the forecast is that
-line one quarter after the area's last quarter.  The fit needs only five
-sums per series (n, sum t, sum y, sum t^2, sum t*y), so it is one grouped
-aggregation with map-side partial sums, however long the history.
+ordinary least-squares line over the quarter index.  Where its slope is
+over four standard errors from zero, the forecast is that line one quarter
+after the area's last quarter; elsewhere the quarters show no trend and the
+forecast is their mean.  The fit needs only six sums per series, so it is
+one grouped aggregation with map-side partial sums, however long the history.
 """
 
 from __future__ import annotations
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 from lakeshore.plans.housing import PRICE_TO_RENT_SQL, ratio_frame
 from lakeshore.sources.tables import read_table
 
+#: Standard errors that a slope must exceed to count as a trend.  Among many areas
+#: some exceed two by chance; forecasts of past quarters were worse with those.
+CLEAR_SLOPE = 4
+
 
 def quarter_index(date) -> Column:
     d = F.col(date) if isinstance(date, str) else date
@@ -26,14 +31,17 @@ def _sums(value: str, t: Column, prefix: str) -> list[Column]:
     present = y.isNotNull()
     tt = F.when(present, t.cast("double"))
     return [F.count(y).alias(f"{prefix}_n"), F.sum(tt).alias(f"{prefix}_st"), F.sum(y).alias(f"{prefix}_sy"),
-            F.sum(tt * tt).alias(f"{prefix}_stt"), F.sum(tt * y).alias(f"{prefix}_sty")]
+            F.sum(tt * tt).alias(f"{prefix}_stt"), F.sum(tt * y).alias(f"{prefix}_sty"), F.sum(y * y).alias(f"{prefix}_syy")]
 
 
 def _line_at(prefix: str, t_next: Column) -> Column:
     n, st, sy = F.col(f"{prefix}_n"), F.col(f"{prefix}_st"), F.col(f"{prefix}_sy")
     stt, sty = F.col(f"{prefix}_stt"), F.col(f"{prefix}_sty")
     denominator = n * stt - st * st
-    slope = F.when((n >= 2) & (denominator != 0), (n * sty - st * sy) / denominator).otherwise(F.lit(0.0))
+    together, spread = n * sty - st * sy, n * F.col(f"{prefix}_syy") - sy * sy
+    # The squared slope against its squared standard error, without divisions.
+    trend = (denominator != 0) & (together * together * (n - 2) > CLEAR_SLOPE ** 2 * (denominator * spread - together * together))
+    slope = F.when((n >= 3) & trend, together / denominator).otherwise(F.lit(0.0))
     intercept = (sy - slope * st) / n
     return F.when(n > 0, intercept + slope * t_next)
 
@@ -65,10 +73,12 @@ WITH q AS (SELECT *, year(Date) * 4 + quarter(Date) AS t FROM ({price_to_rent})
 SELECT NISCode, max(Date) AS last_date, CAST(last_day(max(Date) + INTERVAL 3 MONTH) AS DATE) AS forecast_date,
        count(*) AS quarters,
        CASE WHEN count(RentP50) = 0 THEN NULL
-            WHEN count(RentP50) = 1 THEN avg(RentP50)
+            WHEN count(RentP50) < 3 OR NOT coalesce(regr_r2(RentP50, t) * (count(RentP50) - 2) > 16 * (1 - regr_r2(RentP50, t)), false)
+            THEN avg(RentP50)
             ELSE regr_intercept(RentP50, t) + regr_slope(RentP50, t) * (max(t) + 1) END AS rent_forecast,
        CASE WHEN count(PriceToRentRatio) = 0 THEN NULL
-            WHEN count(PriceToRentRatio) = 1 THEN avg(PriceToRentRatio)
+            WHEN count(PriceToRentRatio) < 3 OR NOT coalesce(regr_r2(PriceToRentRatio, t) * (count(PriceToRentRatio) - 2) > 16 * (1 - regr_r2(PriceToRentRatio, t)), false)
+            THEN avg(PriceToRentRatio)
             ELSE regr_intercept(PriceToRentRatio, t) + regr_slope(PriceToRentRatio, t) * (max(t) + 1) END
          AS ratio_forecast
 FROM q GROUP BY NISCode

@@ -51,25 +51,31 @@ def dated(df: DataFrame) -> DataFrame:
     return df if "Date" in df.columns else df.withColumn("Date", date_from_file_name("source_file"))
 
 
-def lease_aggregate(leases: DataFrame) -> DataFrame:
-    """Per (NISCode, Date): unweighted mean of RentP50, summed RentsNumber, smallest NameFre."""
-    return dated(leases).groupBy(*KEY).agg(
+def lease_aggregate(leases: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Per (NISCode, Date) or other keys: unweighted mean of RentP50, summed RentsNumber, smallest NameFre."""
+    return dated(leases).groupBy(*keys).agg(
         F.avg("RentP50").alias("RentP50"),
         F.sum("RentsNumber").alias("RentsNumber"),
         F.min("NameFre").alias("NameFre"))
 
 
-def sale_aggregate(sales: DataFrame) -> DataFrame:
-    """Per (NISCode, Date): mean PriceP50, summed ParcelsNumber, smallest NameDut and NameGer,
+def sale_aggregate(sales: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Per (NISCode, Date) or other keys: mean PriceP50, summed ParcelsNumber, smallest NameDut and NameGer,
     and the area's geographic level."""
     s = dated(sales)
     level = F.col("level") if "level" in s.columns else level_from_file_name("source_file")
-    return s.groupBy(*KEY).agg(
+    return s.groupBy(*keys).agg(
         F.avg("PriceP50").alias("PriceP50"),
         F.sum("ParcelsNumber").alias("ParcelsNumber"),
         F.min("NameDut").alias("NameDut"),
         F.min("NameGer").alias("NameGer"),
-        F.min(level).alias("level"))
+        *([] if "level" in keys else [F.min(level).alias("level")]))
+
+
+def ratio_of(rents: DataFrame, prices: DataFrame, keys: list[str] = KEY) -> DataFrame:
+    """Join the two aggregates and divide price by rent."""
+    return rents.join(prices, keys, "inner").select(
+        *RATIO_COLUMNS[:-1], safe_ratio("PriceP50", "RentP50").alias("PriceToRentRatio"), "level")
 
 
 def ratio_frame(sales: DataFrame, leases: DataFrame, areas: list[str] | None = None) -> DataFrame:
@@ -85,8 +91,7 @@ def ratio_frame(sales: DataFrame, leases: DataFrame, areas: list[str] | None = N
         leases = leases.where(F.col("NISCode").isin(wanted))
     rents = lease_aggregate(leases.dropDuplicates())
     prices = sale_aggregate(house_sales(sales).dropDuplicates())
-    joined = rents.join(prices, KEY, "inner")
-    return joined.select(*RATIO_COLUMNS[:-1], safe_ratio("PriceP50", "RentP50").alias("PriceToRentRatio"), "level")
+    return ratio_of(rents, prices)
 
 
 def price_to_rent_rows(sales: DataFrame, leases: DataFrame, areas: list[str] | None = None) -> DataFrame:

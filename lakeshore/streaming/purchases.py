@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.functions.text import decode_utf8
-from lakeshore.streaming.topic import Topic, run_until_caught_up, topic_source
+from lakeshore.streaming.topic import Topic, run_until_caught_up, settings, topic_source
 
 LATENESS = "3 hours"
 SESSION_GAP = "30 minutes"
@@ -48,23 +48,41 @@ def purchase_counts(stream: DataFrame) -> DataFrame:
             .groupBy("user", "product").agg(F.count(F.lit(1)).alias("purchases")))
 
 
-def _append_batch(target: str):
-    def write(batch: DataFrame, batch_id: int) -> None:
+COUNTS_SCHEMA = "user string, product string, purchases bigint, batch_id long"
+#: Every so many batches the changes are merged into a whole table.
+BATCHES_PER_TABLE = 20
+
+
+def _latest(log: DataFrame) -> DataFrame:
+    return log.groupBy("user", "product").agg(F.max_by("purchases", "batch_id").alias("purchases"))
+
+
+def _write_counts(target: str, batches_per_table: int):
+    def write(changed: DataFrame, batch_id: int) -> None:
         # One folder per micro-batch, overwritten on a retry of that batch.
-        batch.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
+        if batch_id and batch_id % batches_per_table == 0:
+            log = changed.sparkSession.read.schema(COUNTS_SCHEMA).parquet(target)
+            log = log.where(F.col("batch_id").between(batch_id - batches_per_table, batch_id - 1))
+            changed = _latest(log.unionByName(changed.withColumn("batch_id", F.lit(batch_id).cast("long"))))
+        changed.write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
     return write
 
 
-def run_purchase_counts(spark: SparkSession, topic: Topic, target: str, checkpoint: str) -> None:
-    """Keep the counts up to date: each micro-batch appends the rows it changed."""
+def run_purchase_counts(spark: SparkSession, topic: Topic, target: str, checkpoint: str,
+                        batches_per_table: int = BATCHES_PER_TABLE) -> None:
+    """Keep the counts up to date: each micro-batch appends the rows it changed, and
+    every ``batches_per_table``-th one holds the whole table, so that readers need no
+    older batch."""
     agg = purchase_counts(topic_source(spark, topic))
-    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_append_batch(target)), checkpoint)
+    run_until_caught_up(agg.writeStream.outputMode("update").foreachBatch(_write_counts(target, batches_per_table)),
+                        checkpoint)
 
 
-def latest_counts(spark: SparkSession, target: str) -> DataFrame:
+def latest_counts(spark: SparkSession, target: str, batches_per_table: int = BATCHES_PER_TABLE) -> DataFrame:
     """The current count per (user, product): its value in the latest batch that changed it."""
-    log = spark.read.schema("user string, product string, purchases bigint, batch_id long").parquet(target)
-    return log.groupBy("user", "product").agg(F.max_by("purchases", "batch_id").alias("purchases"))
+    log = spark.read.schema(COUNTS_SCHEMA).parquet(target)
+    newest = log.agg(F.max("batch_id")).first()[0] or 0
+    return _latest(log.where(F.col("batch_id") >= newest - newest % batches_per_table))
 
 
 # --------------------------------------------------------------------------
@@ -120,8 +138,10 @@ def run_sessions(spark: SparkSession, topic: Topic, target: str, checkpoint: str
     sessions = purchase_sessions_of(topic_source(spark, topic), gap, lateness).select(
         "user", F.col("session.start").alias("session_start"), F.col("session.end").alias("session_end"),
         "purchases")
-    run_until_caught_up(sessions.writeStream.outputMode("append").format("parquet").option("path", target),
-                        checkpoint)
+    # Each task merges its own records into sessions first, so that a busy user costs few rows in the shuffle.
+    with settings(spark, {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}):
+        run_until_caught_up(sessions.writeStream.outputMode("append").format("parquet").option("path", target),
+                            checkpoint)
 
 
 def final_sessions(spark: SparkSession, target: str, checkpoint: str) -> DataFrame:
@@ -141,8 +161,7 @@ def final_sessions(spark: SparkSession, target: str, checkpoint: str) -> DataFra
 # Retry removal
 
 RECORD = ["topic", "partition", "offset", "key", "value", "timestamp"]
-TAIL_SCHEMA = ("topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp, "
-               "batch_id long")
+TAIL_SCHEMA = "topic string, partition int, offset bigint, key binary, value binary, timestamp timestamp"
 
 
 def drop_retry_copies(records: DataFrame, previous: DataFrame) -> DataFrame:
@@ -176,19 +195,18 @@ def _dedup_batch(target: str, tails: str):
     def process(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         batch = batch.select(*RECORD).persist()
-        earlier = spark.read.schema(TAIL_SCHEMA).parquet(tails).where(F.col("batch_id") < batch_id)
-        previous = last_per_partition(earlier.drop("batch_id"))
+        # The previous batch left the last record of every partition seen so far.
+        previous = (spark.read.schema(TAIL_SCHEMA).parquet(f"{tails}/{batch_id - 1}") if batch_id
+                    else spark.createDataFrame([], TAIL_SCHEMA))
         drop_retry_copies(batch, previous).write.mode("overwrite").parquet(f"{target}/batch_id={batch_id}")
-        last_per_partition(batch).write.mode("overwrite").parquet(f"{tails}/batch_id={batch_id}")
+        last_per_partition(batch.unionByName(previous)).write.mode("overwrite").parquet(f"{tails}/{batch_id}")
         batch.unpersist()
     return process
 
 
 def run_dedup(spark: SparkSession, topic: Topic, target: str, checkpoint: str) -> None:
     """Write every record that is not a retry copy to ``target``, batch by batch."""
-    tails = f"{target}_tails"
-    spark.createDataFrame([], TAIL_SCHEMA).write.mode("append").parquet(tails)
-    run_until_caught_up(topic_source(spark, topic).writeStream.foreachBatch(_dedup_batch(target, tails)),
+    run_until_caught_up(topic_source(spark, topic).writeStream.foreachBatch(_dedup_batch(target, f"{target}_tails")),
                         checkpoint)
 
 
@@ -216,3 +234,32 @@ def run_to_lake(spark: SparkSession, topic: Topic, lake: str, checkpoint: str) -
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
     return spark.read.parquet(lake).select("partition", "offset", "user", "product", "event_time", "event_date")
+
+
+# --------------------------------------------------------------------------
+# Dead letters
+
+def with_reason(records: DataFrame) -> DataFrame:
+    """Add why a record can't be decoded; null for a usable one."""
+    return records.withColumn("reason", F.when(F.col("key").isNull(), "null_key")
+                              .when(decode_utf8("key").isNull(), "invalid_key")
+                              .when(F.col("value").isNotNull() & decode_utf8("value").isNull(), "invalid_value"))
+
+
+def run_dead_letters(spark: SparkSession, topic: Topic, usable: str, rejected: str, checkpoint: str) -> None:
+    """Write decoded purchases to ``usable`` and undecodable records to ``rejected``.
+    A repeated batch overwrites its own folders, so each record is written once."""
+    def split(batch: DataFrame, batch_id: int) -> None:
+        batch = with_reason(batch.select(*RECORD)).persist()
+        good = batch.where("reason is null").select("topic", "partition", "offset", decode_utf8("key").alias("user"),
+                                                    decode_utf8("value").alias("product"), "timestamp")
+        good.write.mode("overwrite").parquet(f"{usable}/batch_id={batch_id}")
+        batch.where("reason is not null").write.mode("overwrite").parquet(f"{rejected}/batch_id={batch_id}")
+        batch.unpersist()
+
+    run_until_caught_up(topic_source(spark, topic).writeStream.foreachBatch(split), checkpoint)
+
+
+def read_rejected(spark: SparkSession, rejected: str) -> DataFrame:
+    rows = spark.read.schema(f"{TAIL_SCHEMA}, reason string").parquet(rejected)
+    return rows.select(*RECORD[:-1], _ntz("timestamp").alias("timestamp"), "reason")

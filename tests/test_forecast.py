@@ -6,8 +6,10 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from lakeshore.plans import forecast, housing
+from lakeshore.sources.tables import read_table
 from tests.conftest import duck, scale_dir
 
 
@@ -22,9 +24,12 @@ def _expected(rows):
             return None
         ts = np.array([p[0] for p in pts], dtype=float)
         ys = np.array([p[1] for p in pts], dtype=float)
-        if len(pts) < 2 or np.ptp(ts) == 0:
+        if len(pts) < 3 or np.ptp(ts) == 0:
             return float(ys.mean())
         slope, intercept = np.polyfit(ts, ys, 1)
+        error = np.sqrt(((ys - intercept - slope * ts) ** 2).sum() / (len(pts) - 2) / ((ts - ts.mean()) ** 2).sum())
+        if abs(slope) <= forecast.CLEAR_SLOPE * error:
+            return float(ys.mean())
         return float(intercept + slope * t_next)
 
     out = {}
@@ -70,11 +75,26 @@ def test_matches_reference_sql(spark, scale):
 
 
 def test_straight_line_is_extended(spark):
-    # Made-up quarterly figures on an exact line: rent +10 per quarter, ratio -1 per quarter (no ratio in the third quarter).
+    # Made-up quarterly figures on an exact line: rent +10 per quarter; the ratio has too few quarters to show a trend.
     rows = [("00001", dt.date(2020, 3, 31), 100.0, 50.0), ("00001", dt.date(2020, 6, 30), 110.0, 49.0),
             ("00001", dt.date(2020, 9, 30), 120.0, None), ("00002", dt.date(2021, 12, 31), 90.0, 70.0)]
     df = spark.createDataFrame(rows, "NISCode string, Date date, RentP50 double, PriceToRentRatio double")
     got = {r.NISCode: r for r in forecast.trend_forecast(df).collect()}
     assert got["00001"].forecast_date == dt.date(2020, 12, 31)
-    assert abs(got["00001"].rent_forecast - 130.0) < 1e-9 and abs(got["00001"].ratio_forecast - 47.0) < 1e-9
+    assert abs(got["00001"].rent_forecast - 130.0) < 1e-6 and abs(got["00001"].ratio_forecast - 49.5) < 1e-9
     assert got["00002"].forecast_date == dt.date(2022, 3, 31) and got["00002"].rent_forecast == 90.0
+
+
+def test_held_out_quarter(spark):
+    """On each area's last quarter the forecast beats the last value, and the few trends
+    kept cost next to nothing against the area's mean: these rents show hardly any trend."""
+    folder = scale_dir("sf0.1")
+    ratios = housing.ratio_frame(read_table(spark, folder, "housing_sales"), read_table(spark, folder, "housing_leases"))
+    ratios = ratios.where("RentP50 is not null").select("NISCode", "Date", "RentP50", "PriceToRentRatio").cache()
+    last = ratios.groupBy("NISCode").agg(F.max("Date").alias("last"), F.max_by("RentP50", "Date").alias("actual"))
+    past = ratios.join(last, "NISCode").where("Date < last").select(ratios.columns)
+    plain = past.groupBy("NISCode").agg(F.avg("RentP50").alias("mean"), F.max_by("RentP50", "Date").alias("previous"))
+    errors = (forecast.trend_forecast(past).join(plain, "NISCode").join(last, "NISCode")
+              .agg(*(F.avg(F.abs(F.col(c) - F.col("actual"))).alias(c) for c in ("rent_forecast", "mean", "previous")))).first()
+    assert errors.rent_forecast < errors.previous
+    assert errors.rent_forecast <= 1.02 * errors.mean

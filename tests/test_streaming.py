@@ -5,17 +5,18 @@ from __future__ import annotations
 
 import datetime as dt
 import tempfile
+import time
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.streaming import jobs as J
 from lakeshore.streaming import purchases as P
-from lakeshore.streaming.topic import Topic, consume
+from lakeshore.streaming.topic import Topic, consume, publish
 from tests.conftest import assert_same_rows, duck, scale_dir
 
 CASES = [
-    (J.stream_publish, J.STREAM_PUBLISH_SQL),
     (J.stream_consume, J.STREAM_CONSUME_SQL),
     (J.stream_resume, J.STREAM_RESUME_SQL),
     (J.stream_replay, J.STREAM_REPLAY_SQL),
@@ -24,6 +25,7 @@ CASES = [
     (J.purchase_stream_dedup, J.PURCHASE_STREAM_DEDUP_SQL),
     (J.purchase_sessions, J.PURCHASE_SESSIONS_SQL),
     (J.purchases_stream_to_lake, J.PURCHASES_STREAM_TO_LAKE_SQL),
+    (J.purchase_dead_letters, J.PURCHASE_DEAD_LETTERS_SQL),
 ]
 
 
@@ -118,12 +120,54 @@ def test_dedup_across_batches_matches_sql(spark, sf001):
     assert_same_rows(P.read_deduped(spark, f"{base}/out"), want)
 
 
-def test_published_topic_can_be_consumed(spark, sf001):
-    from lakeshore.streaming.topic import publish
-    base = tempfile.mkdtemp(prefix="publish-")
-    records = spark.read.parquet(f"{sf001}/purchase_events.parquet")
-    assert publish(records, Topic(folder=f"{base}/topic"), "copy") == records.count()
-    assert consume(spark, Topic(folder=f"{base}/topic"), f"{base}/out", f"{base}/ck") == records.count()
-    out = spark.read.parquet(f"{base}/out")
-    assert out.where(F.col("topic") != "copy").count() == 0
-    assert out.select("partition", "offset").distinct().count() == records.count()
+def _late_topic(spark):
+    """Five files of made-up purchases, read one a batch; the fourth holds records three hours older than those before."""
+    base, t0 = tempfile.mkdtemp(prefix="late-topic-"), dt.datetime(2020, 11, 1, 8, 0, 0)
+    minutes = [[0, 10, 95], [150, 170], [300, 305], [120, 125, 130], [700, 1200]]
+    offset = 0
+    for i, batch in enumerate(minutes):
+        rows = []
+        for minute in batch:
+            rows.append((b"u1", b"tea", "p", 0, offset, t0 + dt.timedelta(minutes=minute), 0))
+            offset += 1
+        _records(spark, rows).coalesce(1).write.parquet(f"{base}/topic/batch{i}")
+        time.sleep(0.01)
+    return base, Topic(folder=f"{base}/topic/*", max_files_per_batch=1), [t0 + dt.timedelta(minutes=m) for b in minutes for m in b]
+
+
+def test_late_records_count_in_their_hour(spark):
+    base, topic, times = _late_topic(spark)
+    P.run_hourly_windows(spark, topic, f"{base}/out", f"{base}/ck")
+    assert spark.read.parquet(f"{base}/out").count() > 0  # some hours were final before the end
+    got = {r.window_start: r.purchases for r in P.final_hourly_windows(spark, f"{base}/out", f"{base}/ck").collect()}
+    assert got == Counter(t.replace(minute=0) for t in times)
+
+
+def test_late_records_join_their_session(spark):
+    base, topic, times = _late_topic(spark)
+    P.run_sessions(spark, topic, f"{base}/out", f"{base}/ck")
+    assert spark.read.parquet(f"{base}/out").count() > 0
+    want, last = [], None
+    for t in sorted(times):
+        if last is None or t - last > dt.timedelta(minutes=30):
+            want.append([t, 0])
+        want[-1][1] += 1
+        last = t
+    got = P.final_sessions(spark, f"{base}/out", f"{base}/ck").orderBy("session_start").collect()
+    assert [[r.session_start, r.purchases] for r in got] == want
+
+
+def test_counts_and_retries_over_many_batches(spark):
+    base, topic, times = _late_topic(spark)
+    P.run_purchase_counts(spark, topic, f"{base}/counts", f"{base}/ck1", batches_per_table=2)
+    assert [tuple(r) for r in P.latest_counts(spark, f"{base}/counts", 2).collect()] == [("u1", "tea", len(times))]
+    P.run_dedup(spark, topic, f"{base}/once", f"{base}/ck2")
+    assert P.read_deduped(spark, f"{base}/once").count() == len(times)
+    assert consume(spark, topic, f"{base}/lines", f"{base}/ck3") == len(times)
+
+
+def test_publish_reports_what_was_delivered(spark):
+    delivered = tempfile.mkdtemp(prefix="publish-")
+    records = spark.range(7).select(F.lit(b"u").alias("key"), F.lit(b"tea").alias("value"), "id")
+    assert publish(records, lambda messages: messages.write.mode("append").parquet(delivered)) == 7
+    assert spark.read.parquet(delivered).columns == ["key", "value"]

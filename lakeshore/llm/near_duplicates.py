@@ -4,7 +4,7 @@ Each text becomes its set of word shingles.  MinHash samples of the set are
 cut into bands; texts that agree on a band share a bucket.  Every text of a
 bucket is compared with the bucket's most central text, the one whose bands
 are shared most often, so that a bucket of any size costs one comparison a
-text.  An odd sketch (the samples folded into a parity bitmap) rejects
+text; in small buckets all texts are compared with each other.  An odd sketch (the samples folded into a parity bitmap) rejects
 candidates that are clearly too different; the others are confirmed on
 their full shingle sets.  Linked texts form groups.
 """
@@ -33,6 +33,8 @@ SKETCH_BITS = 256
 #: A candidate is rejected unconfirmed when its estimated similarity lies
 #: this far below the threshold, over five standard errors of the estimate.
 SKETCH_MARGIN = 0.2
+#: All texts of a bucket of up to this size are compared with each other.
+FEW = 40
 
 _random = np.random.default_rng(160)
 FACTORS = _random.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -113,13 +115,16 @@ def most_differing_bits(threshold: float) -> int:
 
 
 def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Each text of a shared bucket with the bucket's most central text."""
+    """Each text of a shared bucket with the bucket's most central text, and with all others if they are few."""
     entries = signed.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
     entries = stored(entries.join(shared, "bucket"), "buckets")
     ranked = entries.join(entries.groupBy("id").agg(F.sum("members").alias("weight")), "id")
     central = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("rank"), "id")).alias("top"))
-    pairs = ranked.join(central, "bucket").select(F.col("id").alias("a"), F.col("top.id").alias("b")).where("a <> b").distinct()
+    pairs = ranked.join(central, "bucket").select(F.col("id").alias("a"), F.col("top.id").alias("b")).where("a <> b")
+    few = entries.where(F.col("members") <= FEW).select("bucket", "id")
+    every = few.withColumnRenamed("id", "a").join(few.withColumnRenamed("id", "b"), "bucket").where("a > b").select("a", "b")
+    pairs = pairs.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).unionByName(every).distinct()
     sketches = signed.select("id", "sketch")
     pairs = (pairs.join(sketches.toDF("a", "sketch_a"), "a").join(sketches.toDF("b", "sketch_b"), "b"))
     differing = sum((F.bit_count(F.col("sketch_a")[k].bitwiseXOR(F.col("sketch_b")[k]))

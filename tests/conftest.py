@@ -13,7 +13,7 @@ import pytest
 
 from lakeshore.session import build_session
 
-TABLES = ["taxi_zones", "cab_trips", "fhv_trips", "housing_sales", "housing_leases",
+TABLES = ["taxi_zones", "cab_trips", "fhv_trips", "fhv_timed_trips", "housing_sales", "housing_leases",
           "housing_archives", "purchase_events"]
 
 

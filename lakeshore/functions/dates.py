@@ -40,7 +40,7 @@ def duration_minutes(start, end) -> Column:
 
 def month_label(ts) -> Column:
     """'yyyy-MM' of a timestamp or date."""
-    return F.date_format(_c(ts), "yyyy-MM")
+    return F.substring(_c(ts).cast("string"), 1, 7)
 
 
 def file_month(source_file) -> Column:
@@ -72,4 +72,4 @@ def quarter_end(year, month) -> Column:
 
 def period_key(year, month) -> Column:
     """Quarter-end label 'YYYYMMDD' used in housing file names."""
-    return F.date_format(quarter_end(year, month), "yyyyMMdd")
+    return F.replace(quarter_end(year, month).cast("string"), F.lit("-"), F.lit(""))

@@ -3,20 +3,22 @@
 Each text becomes its set of word shingles.  MinHash samples of the set are
 cut into bands; texts that agree on a band share a bucket.  Every text of a
 bucket is compared with the bucket's most central text, the one whose bands
-are shared most often, so that a bucket of any size costs one comparison a
-text.  An odd sketch (the samples folded into a parity bitmap) rejects
-candidates that are clearly too different; the others are confirmed on
-their full shingle sets.  Linked texts form groups.
+are shared most often, which joins most copies at one comparison a text.
+Texts of a bucket that are still in different groups are then compared with
+each other, so that no link between outliers is lost.  An odd sketch (the
+samples folded into a parity bitmap) rejects candidates that are clearly too
+different; the others are confirmed on their full shingle sets.  Linked
+texts form groups.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeshore.llm.components import components, stored
@@ -33,6 +35,10 @@ SKETCH_BITS = 256
 #: A candidate is rejected unconfirmed when its estimated similarity lies
 #: this far below the threshold, over five standard errors of the estimate.
 SKETCH_MARGIN = 0.2
+#: Larger sets of texts are compared block by block, each pair of blocks on
+#: its own: so many sketches or shingles make up a block.
+BLOCK_SKETCHES = 1024
+BLOCK_SHINGLES = 200_000
 
 _random = np.random.default_rng(160)
 FACTORS = _random.integers(1, 2**32, SAMPLES, dtype=np.uint32) | np.uint32(1)
@@ -112,12 +118,16 @@ def most_differing_bits(threshold: float) -> int:
     return math.ceil(SKETCH_BITS / 2 * (1 - math.exp(-2 * differing / SKETCH_BITS)))
 
 
-def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
-    """Each text of a shared bucket with the bucket's most central text."""
+def shared_buckets(signed: DataFrame) -> DataFrame:
+    """Each text's buckets that hold other texts too, with their number of texts."""
     entries = signed.select("id", F.explode("bands").alias("bucket"))
     shared = entries.groupBy("bucket").agg(F.count("*").alias("members")).where("members > 1")
-    entries = stored(entries.join(shared, "bucket"), "buckets")
-    ranked = entries.join(entries.groupBy("id").agg(F.sum("members").alias("weight")), "id")
+    return entries.join(shared, "bucket")
+
+
+def central_pairs(buckets: DataFrame, signed: DataFrame, threshold: float) -> DataFrame:
+    """Each text of a shared bucket with the bucket's most central text."""
+    ranked = buckets.join(buckets.groupBy("id").agg(F.sum("members").alias("weight")), "id")
     central = ranked.groupBy("bucket").agg(F.max(F.struct("weight", (-F.col("id")).alias("rank"), "id")).alias("top"))
     pairs = ranked.join(central, "bucket").select(F.col("id").alias("a"), F.col("top.id").alias("b")).where("a <> b").distinct()
     sketches = signed.select("id", "sketch")
@@ -127,6 +137,128 @@ def candidate_pairs(signed: DataFrame, threshold: float) -> DataFrame:
     return pairs.where(differing <= most_differing_bits(threshold)).select("a", "b")
 
 
+def confirmed(candidates: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """The pairs whose full shingle sets share enough."""
+    wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
+    sets = stored(shingle_sets(docs.join(wanted, "id", "left_semi"), n_words), "sets")
+    common = F.size(F.array_intersect("grams_a", "grams_b"))
+    union = F.size("grams_a") + F.size("grams_b") - common
+    return (candidates.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
+            .where(100 * common >= percent * union).select("a", "b"))
+
+
+def meetings(buckets: DataFrame, labelled: DataFrame, weight: Column, block: int) -> DataFrame:
+    """Texts of buckets that hold several groups, dealt into units of bounded weight.
+
+    Any two texts of a bucket and of different groups meet in one unit.
+    Texts of a large bucket's largest group meet only those outside it, so
+    that a few outliers of a huge group don't multiply its rows.
+    ``side`` is negative where all rows of a unit are to be compared;
+    elsewhere only rows of different sides are.
+    """
+    rows = buckets.select("bucket", "id").join(labelled.select("id", "group", weight.alias("weight")), "id")
+    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
+    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("weight", "n", "group")).alias("top"), F.sum("n").alias("n"),
+                                         F.sum("weight").alias("weight"), F.count("*").alias("groups")).where("groups > 1"))
+    large = F.col("weight") > block
+    inner = F.least(F.ceil(F.col("top.weight") / block), "top.n")
+    outer = F.least(F.ceil((F.col("weight") - F.col("top.weight")) / block), F.col("n") - F.col("top.n"))
+    blocks = mixed.select("bucket", F.col("top.group").alias("largest"), F.when(large, inner).otherwise(0).alias("inner"),
+                          F.when(large, outer).otherwise(1).alias("outer"))
+    rows = rows.join(blocks, "bucket")
+    inside = (F.col("inner") > 0) & (F.col("group") == F.col("largest"))
+    deal = F.xxhash64("id", "bucket")
+    own = F.when(inside, F.pmod(deal, F.greatest("inner", F.lit(1)))).otherwise(F.col("inner") + F.pmod(deal, "outer"))
+    met = F.sequence(F.when(inside, F.col("inner")).otherwise(0), F.col("inner") + F.col("outer") - 1)
+    rows = rows.select("bucket", "id", "group", own.alias("own"), F.explode(met).alias("met"))
+    return rows.select(F.xxhash64("bucket", F.least("own", "met"), F.greatest("own", "met")).alias("unit"),
+                       F.when(F.col("own") == F.col("met"), -1).otherwise(F.col("own")).alias("side"), "id", "group")
+
+
+def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
+    """Give the rows ``a[i]`` and ``b[i]``, and all that share their labels, one label."""
+    apart = label[a] != label[b]
+    for x, y in zip(a[apart], b[apart]):
+        low, high = sorted((label[x], label[y]))
+        if low != high:
+            label[label == high] = low
+
+
+def merge_close(rows: pa.Table, most_bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join texts of different groups whose sketches are close."""
+    unit, side, ids, group = (rows.column(name).to_numpy() for name in ("unit", "side", "id", "group"))
+    sketch = rows.column("sketch").combine_chunks().flatten().to_numpy().view(np.uint64).reshape(len(unit), -1)
+    label, at, step = ids.copy(), np.arange(len(unit)), 0
+    while len(at):
+        step += 1
+        at = at[:np.searchsorted(at, len(unit) - step)]
+        at = at[unit[at] == unit[at + step]]
+        a = at[(group[at] != group[at + step]) & ((side[at] < 0) | (side[at] != side[at + step]))]
+        a = a[np.bitwise_count(sketch[a] ^ sketch[a + step]).sum(axis=1, dtype=np.int64) <= most_bits]
+        merge(label, a, a + step)
+    return ids, label
+
+
+def merge_linked(rows: pa.Table, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Join groups of which two texts share enough of their full shingle sets."""
+    unit, side, group = (rows.column(name).to_numpy() for name in ("unit", "side", "group"))
+    sets = rows.column("grams").combine_chunks()
+    sizes, grams = np.diff(sets.offsets.to_numpy()), sets.flatten().to_numpy()
+    bounds, label = np.concatenate([[0], np.cumsum(sizes)]), group.copy()
+    cuts = np.flatnonzero(np.diff(unit)) + 1
+    for first, end in zip([0, *cuts], [*cuts, len(unit)]):
+        codes = np.unique(grams[bounds[first]:bounds[end]], return_inverse=True)[1]
+        starts, there = bounds[first:end] - bounds[first], np.zeros(len(codes), bool)
+        for row in range(first, end - 1):
+            others = np.arange(row + 1, end)
+            others = others[(label[others] != label[row]) & ((side[row] < 0) | (side[others] != side[row]))]
+            if len(others):
+                own = codes[starts[row - first]:starts[row - first] + sizes[row]]
+                there[own] = True
+                common = np.add.reduceat(there[codes], starts, dtype=np.int64)[others - first]
+                there[own] = False
+                linked = others[100 * common >= percent * (sizes[row] + sizes[others] - common)]
+                merge(label, np.full(len(linked), row), linked)
+    return group, label
+
+
+def merged(units: DataFrame, join: Callable[[pa.Table, int], tuple[np.ndarray, np.ndarray]], limit: int) -> DataFrame:
+    """Apply ``join`` to whole units; returns what it joined, at most one link a row."""
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def links(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
+            old, new = join(pa.Table.from_batches(parts), limit)
+            return pa.RecordBatch.from_arrays([pa.array(old[old != new]), pa.array(new[old != new])], ["a", "b"])
+
+        held: list[pa.RecordBatch] = []
+        for batch in batches:
+            if batch.num_rows:
+                # The last unit may go on in the next batch.
+                unit = batch.column("unit").to_numpy()
+                cut = int(np.searchsorted(unit, unit[-1]))
+                if cut:
+                    yield links([*held, batch.slice(0, cut)])
+                    held = []
+                held.append(batch.slice(cut))
+        if held:
+            yield links(held)
+
+    return units.repartition("unit").sortWithinPartitions("unit").mapInArrow(compare, "a long, b long")
+
+
+def links_between_groups(buckets: DataFrame, labelled: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Links between groups whose texts share a bucket.
+
+    Texts with close sketches are first gathered in families, so that each
+    text's shingle set travels once and not once a pair.
+    """
+    units = meetings(buckets, labelled, F.lit(1), BLOCK_SKETCHES).join(labelled.select("id", "sketch"), "id")
+    families = components(merged(units, merge_close, most_differing_bits(percent / 100))).toDF("id", "bucket")
+    families = stored(families, "families")
+    sets = shingle_sets(docs.join(families, "id", "left_semi"), n_words).where(F.size("grams") > 0)
+    units = meetings(families, labelled, F.col("n_shingles"), BLOCK_SHINGLES).join(sets, "id")
+    return merged(units, merge_linked, percent)
+
+
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Group documents whose shingle sets share at least ``percent`` of their union.
@@ -144,16 +276,17 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
     # Equal sets are one class, so any number of copies costs one comparison.
     classes = stored(signed.where("n_shingles > 0 and id is not null").groupBy("set_a", "set_b")
                      .agg(F.min("id").alias("id")), "classes")
-    candidates = stored(candidate_pairs(signed.join(classes.select("id").distinct(), "id", "left_semi"),
-                                        percent / 100), "candidates")
-    wanted = candidates.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = stored(shingle_sets(docs.join(wanted, "id", "left_semi"), n_words), "sets")
-    common = F.size(F.array_intersect("grams_a", "grams_b"))
-    union = F.size("grams_a") + F.size("grams_b") - common
-    links = (candidates.join(sets.toDF("a", "grams_a"), "a").join(sets.toDF("b", "grams_b"), "b")
-             .where(100 * common >= percent * union).select("a", "b"))
-    groups = classes.join(components(links).withColumnRenamed("node", "id"), "id", "left")
-    groups = groups.select("set_a", "set_b", F.coalesce("component", "id").alias("component"))
+    single = signed.where("n_shingles > 0").join(classes.select("id").distinct(), "id", "left_semi")
+    buckets = stored(shared_buckets(single), "buckets")
+    candidates = stored(central_pairs(buckets, single, percent / 100), "candidates")
+    near = components(confirmed(candidates, docs, n_words, percent)).withColumnRenamed("node", "id")
+    labelled = stored(single.select("id", "n_shingles", "sketch").join(near, "id", "left")
+                      .select("id", "n_shingles", "sketch", F.coalesce("component", "id").alias("group")), "labelled")
+    links = links_between_groups(buckets, labelled, docs, n_words, percent)
+    joined = (labelled.select("id", "group").distinct()
+              .join(components(links).withColumnRenamed("node", "group"), "group", "left"))
+    groups = classes.join(joined.select("id", F.coalesce("component", "group").alias("component")), "id")
+    groups = groups.select("set_a", "set_b", "component")
     found = signed.select("id", "n_shingles", "set_a", "set_b").join(groups, ["set_a", "set_b"], "left")
     component = F.when(F.col("n_shingles") > 0, F.when(F.col("id").isNotNull(), F.col("component"))).otherwise(F.col("id"))
     return found.select(F.col("id").alias("doc_id"), "n_shingles", component.alias("component_id"),

@@ -67,6 +67,20 @@ def test_near_duplicates_match_brute_force(spark):
     assert found[0].n_shingles == found[1].n_shingles == 0
 
 
+@pytest.mark.parametrize("sketches,shingles", [(1024, 200_000), (50, 9000)])
+def test_edited_copies_without_their_original_form_one_group(spark, monkeypatch, sketches, shingles):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", sketches)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", shingles)
+    pick, base, texts = random.Random(5), prose(2, 300), []
+    for k in range(400):
+        copy = list(base)
+        for at in pick.sample(range(300), pick.randint(3, 6)):
+            copy[at] = f"edit{k}at{at}"
+        texts.append(" ".join(copy))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows(texts), DOCS), 3, 85).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == groups_by_brute_force(texts, 3, 85)
+
+
 def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     item = prose(3, 40)
     edited = [w for i, w in enumerate(item) if i % 9] + ["more"]

@@ -4,7 +4,8 @@ Runs of three words that are rare in the corpus serve as seeds: where a
 document contains a seed of a test item, the words around it are aligned
 with the whole item (Smith-Waterman).  The alignment's score tells how much
 of the item the document repeats, through substituted, added or left-out
-words.
+words.  The shared words must also be rare enough together, so that a common
+phrase is not taken for a short item.
 """
 
 from __future__ import annotations
@@ -27,6 +28,11 @@ SEED_WORDS = 3
 #: A seed is rare if word frequencies let it occur by chance less than once
 #: in so many words of the corpus.
 CHANCE_WORDS = 10_000_000
+#: The words that a passage shares with an item must meet by chance less than
+#: once in so many words of the corpus.  An item too short for that must be
+#: repeated nearly whole: this share of its words, rare ones counting more.
+CHANCE_SHARED = 10**14
+NEARLY_WHOLE = 0.8
 #: Seeds that every item has at least, its rarest ones.
 LEAST_SEEDS = 3
 #: Benchmark bytes that one pass over the documents looks for.
@@ -42,6 +48,7 @@ class Items(NamedTuple):
 
     ids: np.ndarray
     words: Words
+    rarity: np.ndarray
     seeds: np.ndarray
     seed_items: np.ndarray
     seed_places: np.ndarray
@@ -80,7 +87,7 @@ def choose_seeds(docs: DataFrame, ids: np.ndarray, words: Words) -> Items:
     rank[order] = np.arange(len(order)) - bounds[item[order]]
     kept = np.flatnonzero((chance < -math.log(CHANCE_WORDS)) | (rank < LEAST_SEEDS))
     kept = kept[np.argsort(grams[kept], kind="stable")]
-    return Items(ids, words, grams[kept], item[kept], first[kept])
+    return Items(ids, words, -logs, grams[kept], item[kept], first[kept])
 
 
 def align(items: np.ndarray, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -108,6 +115,13 @@ def padded(hashes: np.ndarray, starts: np.ndarray, ends: np.ndarray, filler: int
     return np.where(at < ends[:, None], hashes[np.minimum(at, len(hashes) - 1)], np.uint64(filler))
 
 
+def telling(item: np.ndarray, rarity: np.ndarray, passage: np.ndarray) -> bool:
+    """Whether the item's words in the passage are more than a common phrase."""
+    words, first = np.unique(item, return_index=True)
+    shared = rarity[first][np.isin(words, passage)].sum()
+    return shared >= min(math.log(CHANCE_SHARED), NEARLY_WHOLE * rarity[first].sum())
+
+
 def matches(texts: pa.Array, items: Items, there: np.ndarray, least_score: float) -> tuple[np.ndarray, ...]:
     """Rows, items, scores and byte spans of the aligned passages."""
     words = hash_words(texts, IS_MARK)
@@ -135,6 +149,9 @@ def matches(texts: pa.Array, items: Items, there: np.ndarray, least_score: float
         _, back = align(item_words[:, ::-1], window[:, ::-1])
         begin = np.minimum(first + window.shape[1] - 1 - back, first + stop)
         good = score >= least_score * length
+        for k in np.flatnonzero(good):
+            own = slice(start[k], end[k])
+            good[k] = telling(items.words.hashes[own], items.rarity[own], words.hashes[begin[k]:first[k] + stop[k] + 1])
         out.append((row[good], item[good], (score / length)[good], words.starts[begin[good]], words.ends[(first + stop)[good]]))
     return tuple(np.concatenate(x) for x in zip(*out)) if out else (np.zeros(0, np.int64),) * 5
 
@@ -145,7 +162,8 @@ def contaminated(docs: DataFrame, benchmark: DataFrame, least_score: float = 0.5
     ``docs`` has ``doc_id`` and ``text``, ``benchmark`` ``item_id`` and
     ``text``.  ``score`` is the best alignment's score divided by the item's
     words (1: word for word); ``start`` and ``end`` are the passage's bytes
-    in the text.  Case and punctuation don't count.  Items or texts that are
+    in the text.  A phrase of common words is no match for a short item.  Case
+    and punctuation don't count.  Items or texts that are
     null or hold no word match nothing.  Large benchmarks are looked for in
     blocks, with a pass over the documents for each.
     """

@@ -94,6 +94,15 @@ def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     assert texts[0].encode()[found[0].start:found[0].end].decode() == " ".join(item)
 
 
+def test_common_phrases_are_no_match_for_short_items(spark):
+    # Made-up texts, in which "what", "is", "the" and "of" are frequent.
+    filler = [" ".join(w for pair in zip(prose(k, 200), ["the", "of", "is", "what"] * 50) for w in pair) for k in range(20, 40)]
+    texts = [filler[0] + " Madrid is the capital of Spain " + filler[1], filler[2] + " What is the capital of France? " + filler[3], *filler[4:]]
+    bench = spark.createDataFrame([(1, "What is the capital of France")], "item_id long, text string")
+    found = decontaminate.contaminated(spark.createDataFrame(rows(texts), DOCS), bench).collect()
+    assert [(r.doc_id, r.score) for r in found] == [(1, 1.0)]
+
+
 def test_alignment_matches_the_textbook_recurrence():
     pick = np.random.default_rng(1)
     items, windows = pick.integers(2, 6, (30, 9)).astype(np.uint64), pick.integers(2, 6, (30, 14)).astype(np.uint64)

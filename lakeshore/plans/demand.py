@@ -27,17 +27,18 @@ def forecast_pickups(pickups: DataFrame, zones: DataFrame, cutoff: str) -> DataF
     """Expected pickups of each zone in each of the 744 hours from ``cutoff`` on.
 
     A zone's level over the 52 weeks before is multiplied by the share of all
-    pickups that fall in the hour of the week.  ``pickups`` is summed once,
+    earlier pickups, however old, that fall in the hour of the week.  ``pickups`` is summed once,
     to at most one row per zone and hour of the week; the windows run over
     the zone list and the 168 hours.
     """
     start = F.lit(cutoff).cast("timestamp_ntz")
     moment = F.col("pickup_datetime")
-    seen = (pickups.where((moment < start) & (moment >= start - F.make_dt_interval(F.lit(7 * WEEKS))))
+    recent = moment >= start - F.make_dt_interval(F.lit(7 * WEEKS))
+    seen = (pickups.where(moment < start)
             .groupBy("PULocationID", F.weekday(moment).alias("weekday"), F.hour(moment).alias("hour"))
-            .agg(F.count("*").alias("pickups")))
+            .agg(F.count("*").alias("pickups"), F.count_if(recent).alias("recent")))
 
-    totals = seen.groupBy(F.col("PULocationID").alias("LocationID")).agg(F.sum("pickups").alias("pickups"))
+    totals = seen.groupBy(F.col("PULocationID").alias("LocationID")).agg(F.sum("recent").alias("pickups"))
     levels = (zones.select("LocationID", "Borough").join(totals, "LocationID", "left").na.fill(0, ["pickups"])
               .select("LocationID", steadied("pickups", "Borough").alias("level")))
 

@@ -74,3 +74,12 @@ def test_later_trips_change_no_forecast(spark):
     assert before == forecast(past + [(3, CUTOFF)])
     assert max(before, key=lambda row: row[2])[:2] == (1, dt.datetime(2020, 12, 7, 8))
     assert all(row[2] == 0 for row in forecast([(1, CUTOFF)]))
+
+
+def test_old_trips_count_for_the_weekly_rhythm(spark):
+    # Made-up pickups: recent ones on a Monday at 8, old ones on a Tuesday at 9.
+    zones = spark.createDataFrame([(1, "A")], "LocationID int, Borough string")
+    days = [dt.datetime(2020, 11, 2, 8), dt.datetime(2019, 3, 5, 9)]
+    pickups = spark.createDataFrame([(1, day) for day in days for _ in range(50)], "PULocationID int, pickup_datetime timestamp_ntz")
+    found = demand.forecast_pickups(pickups, zones, "2020-12-01").where("expected_pickups > 0")
+    assert {row.hour for row in found.select(F.hour("hour_start").alias("hour")).distinct().collect()} == {8, 9}

@@ -80,3 +80,30 @@ def hops_from(edges: DataFrame, source, max_hops: int | None = None) -> DataFram
         reached = reached.unionByName(step).checkpoint()
         frontier = step
     return reached
+
+
+def shortest_paths(edges: DataFrame) -> DataFrame:
+    """Cheapest route between every two nodes that a chain of edges links.
+
+    ``edges`` has ``src``, ``dst`` and a positive ``cost``, one row per pair.
+    Returns ``src``, ``dst`` (never equal), ``cost`` and ``route``, the nodes on
+    the way.  Routes that became cheaper in one step are extended by one edge in
+    the next, until none becomes cheaper; so each step works on fewer routes,
+    and the number of steps is that of the longest route's edges.
+    """
+    checkpoint_root(edges.sparkSession)
+    edges = edges.where("src <> dst").select("src", "dst", F.col("cost").cast("double").alias("cost")).checkpoint()
+    step = edges.toDF("via", "to", "more")
+    best = edges.withColumn("route", F.array("src", "dst")).withColumn("new", F.lit(True)).checkpoint()
+    while best.where("new").limit(1).count():
+        changed = best.where("new").select("src", F.col("dst").alias("via"), F.col("cost").alias("so_far"))
+        longer = changed.join(step, "via").where("to <> src").select("src", F.col("to").alias("dst"), "via", (F.col("so_far") + F.col("more")).alias("cost"))
+        # Plain numbers in both aggregates keep this in a hash table, without a sort.
+        longer = longer.groupBy("src", "dst").agg(F.min("cost").alias("cost"), F.min_by("via", "cost").alias("via"))
+        better = longer.join(best.select("src", "dst", F.col("cost").alias("known")), ["src", "dst"], "left").where("known is null or cost < known")
+        heads = best.select("src", F.col("dst").alias("via"), F.col("route").alias("head"))
+        better = (better.select("src", "dst", "cost", "via").join(heads, ["src", "via"])
+                  .select("src", "dst", "cost", F.concat("head", F.array("dst")).alias("route"), F.lit(True).alias("new")))
+        kept = best.drop("new").join(better.select("src", "dst"), ["src", "dst"], "left_anti").withColumn("new", F.lit(False))
+        best = kept.unionByName(better).checkpoint()
+    return best.drop("new")

@@ -2,72 +2,27 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from lakeshore.session import checkpoint_root
-
-
-def _long_form(df: DataFrame, columns: list[str]) -> DataFrame:
-    """(column_name, value) rows for the given numeric columns, nulls dropped."""
-    pairs = F.explode(F.array(*[
-        F.struct(F.lit(c).alias("column_name"), F.col(c).cast("double").alias("value")) for c in columns
-    ]))
-    return df.select(pairs.alias("p")).select("p.column_name", "p.value").where(F.col("value").isNotNull())
+from lakeshore.operators.quantiles import exact_quantiles
 
 
 def describe_numeric(df: DataFrame, columns: list[str],
                      quantiles: tuple[float, ...] = (0.25, 0.5, 0.75)) -> DataFrame:
     """count, mean, sample std, min, exact quantiles and max per column.
 
-    The data is read once, into a histogram of distinct values per column
-    (pre-aggregated map-side) that is range-partitioned by column and value,
-    so that one column spreads over many tasks.  Totals per partition tell
-    which partitions hold the order statistics at position q*(count-1);
-    only those few are sorted.
+    One scan gives all but the quantiles, which :mod:`lakeshore.operators.quantiles`
+    finds without shuffling the columns.  A column without a value has count 0.
     """
-    hist = _long_form(df, columns).groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    checkpoint_root(df.sparkSession)
-    # The checkpoint fixes which partition holds which values.
-    hist = (hist.repartitionByRange("column_name", "value").withColumn("part", F.spark_partition_id()).checkpoint())
-    earlier = Window.partitionBy("column_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    parts = (hist.groupBy("column_name", "part").agg(F.sum("n").alias("rows"))
-             .withColumn("before", F.coalesce(F.sum("rows").over(earlier), F.lit(0))))
-    whole = hist.groupBy("column_name").agg(
-        F.sum("n").alias("count"), (F.sum(F.col("n") * F.col("value")) / F.sum("n")).alias("mean"),
-        F.min("value").alias("min"), F.max("value").alias("max"))
-
-    ranks = [rank(F.lit(q) * (F.col("count") - 1)) for q in quantiles for rank in (F.floor, F.ceil)]
-    holds = reduce(or_, ((r >= F.col("before")) & (r < F.col("before") + F.col("rows")) for r in ranks))
-    wanted = parts.join(whole.select("column_name", "count"), "column_name").where(holds).drop("rows")
-    upto = F.sum("n").over(Window.partitionBy("column_name", "part").orderBy("value")) + F.col("before")
-    ranked = hist.join(F.broadcast(wanted), ["column_name", "part"]).withColumn("upto", upto)
-    names = [f"{edge}{i}" for i in range(len(quantiles)) for edge in ("lo", "hi")]
-    picks = ranked.groupBy("column_name").agg(*(
-        F.max(F.when((F.col("upto") - F.col("n") <= r) & (r < F.col("upto")), F.col("value"))).alias(name)
-        for name, r in zip(names, ranks)))
-    means = whole.select("column_name", "mean")
-    squares = (hist.join(F.broadcast(means), "column_name").groupBy("column_name")
-               .agg(F.sum(F.col("n") * (F.col("value") - F.col("mean")) ** 2).alias("squares")))
-    out = whole.join(squares, "column_name").join(picks, "column_name")
-    std = F.when(F.col("count") >= 2, F.sqrt(F.col("squares") / (F.col("count") - 1)))
-    names = [f"p{int(round(q * 100))}" for q in quantiles]
-    qcols = []
-    for i, q in enumerate(quantiles):
-        pos = F.lit(q) * (F.col("count") - 1)
-        frac = pos - F.floor(pos)
-        qcols.append((F.col(f"lo{i}") + frac * (F.col(f"hi{i}") - F.col(f"lo{i}"))).alias(names[i]))
-    described = out.select("column_name", "count", "mean", std.alias("std"), "min", *qcols, "max")
-    # Columns without a single value still get their row, with count 0.
-    listed = df.sparkSession.createDataFrame([(c, i) for i, c in enumerate(columns)], "column_name string, pos int")
-    return (F.broadcast(listed).join(described, "column_name", "left")
-            .select("column_name", F.coalesce("count", F.lit(0)).cast("long").alias("count"),
-                    *[c for c in described.columns if c not in ("column_name", "count")])
-            .orderBy("pos"))
+    value = {c: F.col(c).cast("double") for c in columns}
+    stats = df.agg(*(F.struct(F.count(v), F.avg(v), F.stddev_samp(v), F.min(v), F.max(v)).alias(f"s{i}")
+                     for i, v in enumerate(value.values()))).first()
+    found = exact_quantiles(df, {c: count for c, (count, *_) in zip(columns, stats)}, quantiles)
+    names = ["mean", "std", "min", *(f"p{int(round(q * 100))}" for q in quantiles), "max"]
+    rows = [(c, count, mean, std, low, *found[c], high) for c, (count, mean, std, low, high) in zip(columns, stats)]
+    return df.sparkSession.createDataFrame(rows, "column_name string, count long, " + ", ".join(f"{name} double" for name in names)).coalesce(1)
 
 
 def null_counts(df: DataFrame, fills: dict | None = None) -> DataFrame:

@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeshore.operators.graph import hops_from, weighted_pagerank
+from lakeshore.functions.dates import duration_minutes
+from lakeshore.operators.graph import hops_from, shortest_paths, weighted_pagerank
 from lakeshore.sources.tables import read_table
 
 
@@ -28,6 +29,20 @@ def zone_reachability_hops(spark: SparkSession, folder: str, source: int = 1) ->
     return reached.select(F.col("node").cast("int").alias("LocationID"), F.col("hops").cast("int").alias("hops"))
 
 
+def ride_minutes(trips: DataFrame) -> DataFrame:
+    """Median minutes of the rides from each zone to each other zone."""
+    trips = trips.where("PULocationID is not null and DOLocationID <> PULocationID and dropoff_datetime > pickup_datetime")
+    return trips.groupBy(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst")).agg(
+        F.percentile(duration_minutes("pickup_datetime", "dropoff_datetime"), 0.5).alias("cost"))
+
+
+def fastest_zone_route(spark: SparkSession, folder: str) -> DataFrame:
+    """Fastest chain of rides between any two zones, also those no trip links directly."""
+    rides = ride_minutes(read_table(spark, folder, "fhv_timed_trips"))
+    found = shortest_paths(rides).join(rides.withColumnRenamed("cost", "direct_minutes"), ["src", "dst"], "left")
+    return found.select(F.col("src").alias("PULocationID"), F.col("dst").alias("DOLocationID"), F.col("cost").alias("minutes"), "direct_minutes", "route")
+
+
 # Reference SQL (DuckDB): breadth-first search as a recursive query, bounded by the node count.
 ZONE_REACHABILITY_HOPS_SQL = """
 WITH RECURSIVE e AS (SELECT DISTINCT PULocationID AS s, DOLocationID AS d FROM cab_trips

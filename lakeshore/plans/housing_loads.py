@@ -4,9 +4,9 @@
   parallel job, binds cells by each member's own header, marks rows with
   an empty cell as incomplete, and lands the complete rows per action,
   level and quarter as typed Parquet and as comma CSV with a header.
-  Every delivery has folders of its own in the lake and a log records its
-  members: a later delivery of a landed quarter adds to it, a rerun after
-  a stop replaces what it had begun, and logged members are skipped.
+  A log records the landed members: a later delivery of a landed quarter
+  adds to it, a rerun after a stop replaces what it had begun, and logged
+  members are skipped.
 * ``load_warehouse`` rebuilds every quarter that has newly landed members in
   one warehouse table per action and level, keeping only house private
   sales for transactions, and records the members.
@@ -96,29 +96,54 @@ def land_archives(spark: SparkSession, archives: DataFrame, lake: str, actions=N
 
     Members that the lake's log records are not even decompressed.  The
     others are unpacked once into a staging table, which every later step
-    reads.  Rows are partitioned by level, quarter and delivery, so landing a
-    delivery again replaces exactly its own rows.
+    reads.  A quarter that a new delivery touches is written again, with the
+    rows that earlier deliveries brought; the delivery a row came with is kept
+    beside it, so that landing it again replaces exactly its own rows.
     """
     actions = list(actions or ACTIONS)
     log_path = f"{lake}/_members"
     landed = _member_log(spark, log_path).groupBy("path").agg(F.collect_set("member").alias("landed"))
-    rows = archive_rows(archives.join(landed, "path", "left"), member_name_pattern(actions, levels, years, months))
+    rows = archive_rows(archives.join(landed, "path", "left"), member_name_pattern(actions, levels, years, months), name_empty=True)
     staging = work_dir(spark, "housing_staging")
     member_periods(rows).write.partitionBy("action").parquet(staging)
     staged = spark.read.schema(STAGED_SCHEMA).parquet(staging)
-    folders = ["level", "Date", "delivery"]
+    members = stored_members(staged, work_dir(spark, "housing_members"))
     for action in actions:
+        own = members.where(F.col("action") == action)
         text_cols, number_cols = COLUMNS[action]
-        parsed = bind_by_header(staged.where(F.col("action") == action), text_cols, number_cols)
-        kept = parsed.where("complete").select(*text_cols, *number_cols, "level", "Date", F.sha1("path").alias("delivery"))
-        write_periods(kept, f"{lake}/parquet/{action}", folders)
+        parsed = bind_by_header(staged.where((F.col("action") == action) & F.col("cells").isNotNull()), text_cols, number_cols)
+        kept = parsed.where("complete").select(*text_cols, *number_cols, F.sha1("path").alias("delivery"), "level", "Date")
+        again = landed_rows(spark, f"{lake}/parquet/{action}", kept.schema)
+        if again is not None:
+            again = again.join(own.select("level", "Date").distinct(), ["level", "Date"], "left_semi")
+            kept = kept.unionByName(again.join(own.select(F.sha1("path").alias("delivery")).distinct(), "delivery", "left_anti"))
+        write_periods(kept, f"{lake}/parquet/{action}", ["level", "Date"])
         if write_csv:
-            write_periods(kept, f"{lake}/csv/{action}", folders, fmt="csv", compression=None, header=True)
-    members = (staged.groupBy(*MEMBER).agg(F.count(F.lit(1)).alias("rows_read"), F.count_if(row_complete()).alias("rows_kept")))
+            touched = own.select("level", "Date").distinct()
+            whole = landed_rows(spark, f"{lake}/parquet/{action}", kept.schema)
+            if whole is not None:
+                write_periods(whole.join(touched, ["level", "Date"], "left_semi").drop("delivery"), f"{lake}/csv/{action}",
+                              ["level", "Date"], fmt="csv", compression=None, header=True)
     members.select(*MEMBER, F.col("rows_kept").alias("rows")).write.mode("append").parquet(log_path)
     return members.groupBy(*PERIOD).agg(F.sum("rows_read").alias("rows_read"), F.sum("rows_kept").alias("rows_kept"))
 
 
+def stored_members(staged: DataFrame, path: str) -> DataFrame:
+    """Rows read and kept per unpacked member, written to ``path``; 0 for a header alone."""
+    present = F.col("cells").isNotNull()
+    members = staged.groupBy(*MEMBER).agg(F.count_if(present).alias("rows_read"), F.count_if(present & row_complete()).alias("rows_kept"))
+    members.write.parquet(path)
+    return staged.sparkSession.read.schema(members.schema).parquet(path)
+
+
+def landed_rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame | None:
+    """Rows landed at ``path`` so far; None before the first ones."""
+    try:
+        return spark.read.schema(schema).parquet(path)
+    except AnalysisException:
+        return None
+
+
 def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None) -> DataFrame:
     """Rebuild the quarters with landed members that the warehouse has not recorded
     yet; return the members loaded so far."""
@@ -128,11 +153,11 @@ def load_warehouse(spark: SparkSession, lake: str, warehouse: str, actions=None)
     todo = (_member_log(spark, f"{lake}/_members").where(F.col("action").isin(actions))
             .join(_member_log(spark, log_path).select(*MEMBER), MEMBER, "left_anti").checkpoint())
     for action in actions:
-        periods = todo.where(F.col("action") == action).select("level", "Date").distinct()
-        rows = read_housing(spark, f"{lake}/parquet/{action}", action).join(periods, ["level", "Date"], "left_semi")
+        quarters = todo.where(F.col("action") == action).select("Date").distinct()
+        rows = read_housing(spark, f"{lake}/parquet/{action}", action).join(quarters, "Date", "left_semi")
         if action == "transactions":
             rows = house_sales(rows)
-        write_periods(rows, f"{warehouse}/{action}", ["level", "Date"], compression=None)
+        write_periods(rows, f"{warehouse}/{action}", ["Date"], compression=None)
     todo.write.mode("append").parquet(log_path)
     return spark.read.schema(MEMBER_SCHEMA).parquet(log_path)
 
@@ -151,8 +176,11 @@ def warehouse_counts(spark: SparkSession, warehouse: str, actions=None) -> DataF
 
 
 def warehouse_table(spark: SparkSession, warehouse: str, action: str, level: str) -> DataFrame:
-    """One warehouse table, chosen by action and geographic level (a partition of the
-    action's table, so only that level's folders are read)."""
+    """One warehouse table, chosen by action and geographic level.
+
+    Levels lie side by side in the files of a quarter: a folder for each
+    would hold a few kilobytes.
+    """
     return read_housing(spark, f"{warehouse}/{action}", action).where(F.col("level") == F.lit(level))
 
 
@@ -182,8 +210,7 @@ def load_tables_to_warehouse(sales: DataFrame, leases: DataFrame, warehouse: str
     for action, rows in (("transactions", house_sales(sales)), ("leases", leases)):
         dated = rows.select("*", F.regexp_extract("source_file", r"([^/]*)WideRealEstate", 1).alias("level"),
                             date_from_file_name("source_file").alias("Date"))
-        by_partition(dated, ["level", "Date"]).write.mode("append").partitionBy("level", "Date").parquet(
-            f"{warehouse}/{action}")
+        by_partition(dated, ["Date"]).write.mode("append").partitionBy("Date").parquet(f"{warehouse}/{action}")
 
 
 def housing_lake_to_warehouse(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:

@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 from lakeshore.functions.dates import file_month, service_of
 from lakeshore.plans.trips import bases_in_range
 from lakeshore.session import table_name, work_dir
+from lakeshore.sinks.curve import along_curve, files_read
 from lakeshore.sinks.lake import (append_table, by_partition, clustered, day_partitioned, write_even_files,
                                   write_periods)
 from lakeshore.sources.tables import FHV_SCHEMA, read_table, table_path
@@ -159,6 +160,20 @@ def fhv_warehouse_layouts(spark: SparkSession, folder: str) -> DataFrame:
     return out
 
 
+def trips_multi_key_layout(spark: SparkSession, folder: str, base: str | None = None, files: int = 64) -> DataFrame:
+    """Store street-cab trips by day, and along a curve through both zones and the day.
+
+    Returns how many of the ``files`` a filter on one value of each column
+    reads on average in either layout.
+    """
+    base, keys = base or work_dir(spark, "cab_curve"), ["PULocationID", "DOLocationID", "pickup_date"]
+    trips = day_partitioned(read_table(spark, folder, "cab_trips"), "pickup_datetime")
+    trips.repartitionByRange(files, "pickup_date", "pickup_datetime").write.parquet(f"{base}/day")
+    along_curve(trips, keys, files).write.parquet(f"{base}/curve")
+    read = [files_read(spark, f"{base}/{layout}", keys).select(F.lit(layout).alias("layout"), "*") for layout in ("day", "curve")]
+    return read[0].unionByName(read[1])
+
+
 def fhvhv_csv_to_parquet(spark: SparkSession, folder: str, target: str | None = None, files: int = 12) -> DataFrame:
     """Read for-hire trips with the declared schema and rewrite them as twelve even files."""
     target = target or work_dir(spark, "fhvhv_parquet")

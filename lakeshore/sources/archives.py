@@ -115,7 +115,8 @@ def archive_lines(archives: DataFrame, members: list[str] | None = None,
     return archives.select("path", "content").mapInArrow(_extractor(pat), LINE_SCHEMA)
 
 
-def _member_rows(path: str, content: bytes, wanted: re.Pattern, landed: frozenset, sep: str) -> Iterator[pa.RecordBatch]:
+def _member_rows(path: str, content: bytes, wanted: re.Pattern, landed: frozenset, sep: str,
+                 name_empty: bool) -> Iterator[pa.RecordBatch]:
     csv.field_size_limit(sys.maxsize)
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
         for info in archive.infolist():
@@ -124,18 +125,23 @@ def _member_rows(path: str, content: bytes, wanted: re.Pattern, landed: frozense
             with archive.open(info) as raw:
                 rows = csv.reader(io.TextIOWrapper(raw, encoding="utf-8-sig", errors="replace", newline=""), delimiter=sep)
                 names = next(rows, [])
-                while cells := list(itertools.islice(rows, BATCH_LINES)):
+                # Where a header names a column twice, the first one counts.
+                names = ["" if name in names[:i] else name for i, name in enumerate(names)]
+                cells = list(itertools.islice(rows, BATCH_LINES)) or [None] * name_empty
+                while cells:
                     yield pa.RecordBatch.from_pydict({"path": [path] * len(cells), "member": [info.filename] * len(cells),
                                                       "names": [names] * len(cells), "cells": cells}, schema=_ROWS_SCHEMA)
+                    cells = list(itertools.islice(rows, BATCH_LINES))
 
 
-def archive_rows(archives: DataFrame, pattern: str = ".*", sep: str = ";") -> DataFrame:
+def archive_rows(archives: DataFrame, pattern: str = ".*", sep: str = ";", name_empty: bool = False) -> DataFrame:
     """One row per record of each selected member: ``path``, ``member``, the
     header's ``names`` and the record's ``cells``.
 
     Quoted cells may hold separators, doubled quotes and line breaks.
     ``pattern`` selects members by file name; members that an archive lists
-    in a ``landed`` column, if there is one, are not decompressed.
+    in a ``landed`` column, if there is one, are not decompressed.  With
+    ``name_empty``, a member without records gives one row whose cells are null.
     """
     wanted = re.compile(pattern)
     if "landed" not in archives.columns:
@@ -144,7 +150,7 @@ def archive_rows(archives: DataFrame, pattern: str = ".*", sep: str = ";") -> Da
     def extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, content, landed in zip(*(batch.column(c) for c in ("path", "content", "landed"))):
-                yield from _member_rows(path.as_py(), content.as_py(), wanted, frozenset(landed.as_py() or ()), sep)
+                yield from _member_rows(path.as_py(), content.as_py(), wanted, frozenset(landed.as_py() or ()), sep, name_empty)
 
     return archives.select("path", "content", "landed").mapInArrow(
         extract, "path string, member string, names array<string>, cells array<string>")

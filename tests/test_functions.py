@@ -20,6 +20,7 @@ CASES = {
     "B00012 ": "a/00c", "b00010": "e/00a", "B１２": "n/0", "B-0": "s/000",
     "B9223372036854775807": "s/7fffffffffffffff", "B9223372036854775808": "n/0",
     "B-9223372036854775808": "e/-8000000000000000", "B+5": "n/0", "B1_000": "n/0",
+    "B00021\n": "n/0", "B00021\r\n": "n/0", "B00021\u2028": "n/0", "B00021\r": "n/0",
 }
 
 
@@ -43,7 +44,7 @@ def test_native_rule_has_no_python_stage(spark):
 
 @settings(max_examples=30, deadline=None)
 @given(st.lists(st.one_of(
-    st.text(alphabet="B -0123456789abx０", max_size=8),
+    st.text(alphabet="B -0123456789abx０\n\r\u2028", max_size=8),
     st.integers(min_value=-(2 ** 64), max_value=2 ** 64).map(lambda n: f"B{n}"),
 ), min_size=1, max_size=30))
 def test_native_matches_python_rule(spark, values):

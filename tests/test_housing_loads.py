@@ -323,3 +323,26 @@ def test_published_ratios_are_replaced_whole(spark, tmp_path):
     fewer = ratios.where(F.col("level") != level)
     publish_by_level(fewer, f"{tmp_path}/ratio")
     assert read_published(spark, f"{tmp_path}/ratio").count() == fewer.count() < ratios.count()
+
+
+def test_header_only_member_and_repeated_column(spark):
+    # Made-up members: one has a header alone, the other names a column twice.
+    content = _zip({"NationalWideRealEstateRents_20200630.csv": RENTS_HEAD + "\r\n",
+                    "RegionalWideRealEstateRents_20200630.csv": RENTS_HEAD + ";RentP50\r\n01000;B;B;B;NEW;PRIVATE;PRIVATE;10;1;600;3;4;5;6;7;8;9;77\r\n"})
+    archives = spark.createDataFrame([("file:/l/a.zip", dt.datetime(2020, 7, 1), len(content), content)],
+                                     "path string, modificationTime timestamp, length bigint, content binary")
+    lake = tempfile.mkdtemp(prefix="header-lake-")
+    report = {r.level: (r.rows_read, r.rows_kept) for r in L.land_archives(spark, archives, lake).collect()}
+    assert report == {"National": (0, 0), "Regional": (1, 1)}
+    assert L.read_housing(spark, f"{lake}/parquet/leases", "leases").first().RentP50 == 600
+    assert L.land_archives(spark, archives, lake).count() == 0
+
+
+def test_second_delivery_adds_to_a_quarter(spark, archives):
+    lake = tempfile.mkdtemp(prefix="second-lake-")
+    L.land_archives(spark, archives, lake)
+    content = _zip({"NationalWideRealEstateRents_20200331.csv": RENTS_HEAD + "\r\n03000;B;B;B;NEW;PRIVATE;PRIVATE;10;1;600;3;4;5;6;7;8;9\r\n"})
+    later = spark.createDataFrame([("file:/l/b.zip", dt.datetime(2020, 7, 1), len(content), content)], archives.schema)
+    L.land_archives(spark, archives.unionByName(later), lake)
+    assert L.read_housing(spark, f"{lake}/parquet/leases", "leases").count() == 3
+    assert spark.read.option("header", True).csv(f"{lake}/csv/leases").count() == 3

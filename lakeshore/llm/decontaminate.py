@@ -196,9 +196,13 @@ def search(docs: DataFrame, items: Items, least_score: float) -> DataFrame:
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """Leave out the documents that repeat a benchmark item."""
-    leaks = stored(contaminated(docs, benchmark).select(F.col("doc_id").alias("leak_id")).distinct(), "leaks")
-    return docs.join(leaks, docs["doc_id"] == leaks["leak_id"], "left_anti")
+    """Leave out the documents that repeat a benchmark item.
+
+    A document without an id is told by its text.
+    """
+    name = F.coalesce(docs["doc_id"].cast("long"), F.xxhash64(docs["text"]))
+    leaks = stored(contaminated(docs.select(name.alias("doc_id"), "text"), benchmark).select(F.col("doc_id").alias("leak_id")).distinct(), "leaks")
+    return docs.join(leaks, name == leaks["leak_id"], "left_anti")
 
 
 def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:

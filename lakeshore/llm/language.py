@@ -8,6 +8,7 @@ are hashed with numpy for many texts at once.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -25,12 +26,14 @@ from lakeshore.sources.tables import read_table
 LONGEST_GRAM = 5
 #: Documents a language that the frequencies are learned from, about.
 DOCS_PER_LANGUAGE = 1000
-#: Entries kept of each kind (words, and n-grams of each length) a language.
-ENTRIES = 10_000
+#: Most frequent n-grams kept of each length a language; every word is kept.
+GRAMS = 10_000
 PIECE_CHARS = 1 << 19
 UNKNOWN = "und"
-LETTERS = np.array([chr(code).isalpha() for code in range(1 << 16)])
-FIRST_RARE_IDEOGRAPH = 0x20000
+LETTERS = np.array([chr(code).isalpha() for code in range(sys.maxunicode + 1)])
+#: Beyond the first 65,536 characters, letters begin and end at these codes in turn.
+RARE_LETTERS = np.flatnonzero(np.diff(LETTERS[1 << 16:], prepend=False)) + (1 << 16)
+LETTERS = LETTERS[:1 << 16]
 
 
 class Model(NamedTuple):
@@ -42,7 +45,11 @@ class Model(NamedTuple):
 
 
 def is_letter(codes: np.ndarray) -> np.ndarray:
-    return np.where(codes < len(LETTERS), LETTERS[np.minimum(codes, len(LETTERS) - 1)], codes >= FIRST_RARE_IDEOGRAPH)
+    found = LETTERS[np.minimum(codes, len(LETTERS) - 1)]
+    rare = codes >= len(LETTERS)
+    if rare.any():
+        found[rare] = np.searchsorted(RARE_LETTERS, codes[rare], "right") % 2 == 1
+    return found
 
 
 class Letters:
@@ -118,15 +125,17 @@ def count_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
 def learn_languages(labelled: DataFrame, docs_per_language: int = DOCS_PER_LANGUAGE) -> Model:
     """Learn frequencies from ``doc_id``, ``text`` and non-null ``lang``.
 
-    The table is bounded: about ``docs_per_language`` documents and
-    ``ENTRIES`` entries of each kind a language.
+    The table is bounded by the sample of about ``docs_per_language``
+    documents a language: it holds all their words and the ``GRAMS`` most
+    frequent n-grams of each length.
     """
     sample = sampled_texts(labelled, labelled, "lang", docs_per_language)
     counted = (sample.select("lang", "text").mapInArrow(count_entries, "lang string, n int, entry long, seen long")
                .groupBy("lang", "n", "entry").agg(F.sum("seen").alias("seen")))
+    kept = F.when(F.col("n") == 0, F.count("*")).otherwise(F.least(F.count("*"), F.lit(GRAMS))).cast("int")
     top = counted.groupBy("lang", "n").agg(
         F.sum("seen").alias("total"),
-        F.slice(F.sort_array(F.collect_list(F.struct("seen", "entry")), asc=False), 1, ENTRIES).alias("top"))
+        F.slice(F.sort_array(F.collect_list(F.struct("seen", "entry")), asc=False), F.lit(1), kept).alias("top"))
     rows = [(lang, total, np.array([(entry, seen) for seen, entry in top], np.int64).reshape(-1, 2))
             for lang, total, top in top.select("lang", "total", "top").collect()]
     languages = sorted({lang for lang, _, _ in rows})

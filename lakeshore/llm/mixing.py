@@ -89,7 +89,7 @@ def round_copies(units: DataFrame, seed: int) -> DataFrame:
                          F.filter(F.array(F.struct(first["id"].alias("id"), F.lit(False).alias("extra"))),
                                   lambda _: F.lit(False)).alias("settled"))
         # A second draw decides the moves, as the first one orders the units.
-        rest = F.transform(F.slice("units", 2, GROUP * GROUP), lambda u: F.struct(
+        rest = F.transform(F.slice("units", F.lit(2), F.size("units")), lambda u: F.struct(
             u["id"].alias("id"), u["size"].alias("size"), u["mass"].alias("mass"), uniform(u["draw"], u["id"]).alias("draw")))
         folded = stored(gathered.select("source", "members", F.aggregate(rest, start, settle).alias("fold")), "rounding")
         decided.append(folded.select("source", F.explode("fold.settled").alias("unit")).select("source", "unit.*"))

@@ -294,7 +294,10 @@ def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,
 
 
 def drop_near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80) -> DataFrame:
-    """Keep one document of each near-duplicate group, with all its columns."""
+    """Keep one document of each near-duplicate group, with all its columns.
+
+    Rows that repeat an id are one document: they stay or go together.
+    """
     groups = near_duplicates(docs, n_words, percent)
     dropped = stored(groups.where(~F.col("kept")).select(F.col("doc_id").alias("dropped_id")).distinct(), "dropped")
     return docs.join(dropped, docs["doc_id"] == dropped["dropped_id"], "left_anti")

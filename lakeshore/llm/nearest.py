@@ -21,10 +21,11 @@ from lakeshore.llm.components import stored
 from lakeshore.shipping import ship_by_value
 from lakeshore.sources.tables import read_table
 
-PIVOTS = 16
+#: Pivots grow with the square root of the table, within these bounds.
+PIVOTS = 16, 256
 RINGS = 8
-#: Vectors that pivots and ring borders are chosen from, about.
-SAMPLE = 4000
+#: Vectors a pivot that pivots and ring borders are chosen from, about.
+SAMPLE = 250
 #: Vectors packed into one row, and queries compared with them at a time.
 PACK = 2048
 #: Relative slack for rounding in distances.
@@ -63,20 +64,26 @@ def distances(a: np.ndarray, b: np.ndarray) -> np.ndarray:
 
 def build_index(vectors: DataFrame, width: int, norm: float) -> Index:
     """Choose pivots far apart within a sample, and rings of equal share."""
+    n = vectors.count()
+    n_pivots = min(max(PIVOTS[0], int((n / PACK) ** 0.5)), PIVOTS[1])
     chance = F.shiftrightunsigned(F.xxhash64("vec_id"), 11) / F.lit(float(1 << 53))
-    sample = vectors.where(chance * vectors.count() < SAMPLE).orderBy("vec_id").toArrow()
+    sample = vectors.where(chance * n < SAMPLE * n_pivots).orderBy("vec_id").toArrow()
     points = raised(matrix(sample.column("vector").combine_chunks(), width), norm)
     if not len(points):
         points = np.zeros((1, width + 1))
-    chosen = [0]
-    nearest = distances(points, points[:1])[:, 0]
-    while len(chosen) < PIVOTS and nearest.max() > 0:
+    # Rounding puts equal vectors slightly apart, so a pivot is sought among different ones.
+    distinct = np.unique(points, axis=0)
+    chosen, nearest = [0], distances(distinct, distinct[:1])[:, 0]
+    while len(chosen) < min(n_pivots, len(distinct)):
+        nearest[chosen] = -1
         chosen.append(int(nearest.argmax()))
-        nearest = np.minimum(nearest, distances(points, points[chosen[-1:]])[:, 0])
-    apart = distances(points, points[chosen])
+        nearest = np.minimum(nearest, distances(distinct, distinct[chosen[-1:]])[:, 0])
+    own = distances(points, distinct[chosen]).argmin(axis=1)
+    pivots = distinct[chosen][np.unique(own)]
+    apart = distances(points, pivots)
     own = apart.argmin(axis=1)
-    borders = np.stack([np.quantile(apart[own == k, k], np.arange(1, RINGS) / RINGS) for k in range(len(chosen))])
-    return Index(points[chosen], norm, borders)
+    borders = np.stack([np.quantile(apart[own == k, k], np.arange(1, RINGS) / RINGS) for k in range(len(pivots))])
+    return Index(pivots, norm, borders)
 
 
 def pack_rings(vectors: DataFrame, index: Index, width: int) -> DataFrame:
@@ -185,7 +192,7 @@ def nearest_vectors(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataF
     width, norm = max(width or 1, 1), float(norm or 0)
     index = build_index(vectors, width, norm)
     packed = stored(pack_rings(vectors, index, width), "rings")
-    # At most PIVOTS * RINGS rows, however many vectors there are.
+    # At most RINGS rows a pivot, however many vectors there are.
     members = F.sum(F.octet_length("ids") / 8)
     rings = np.array([tuple(row) for row in packed.groupBy("ring").agg(F.min("low"), F.max("high"), members).orderBy("ring").collect()],
                      float).reshape(-1, 4)

@@ -108,3 +108,15 @@ def test_rounding_keeps_expected_shares(spark):
         for row in mixing.round_copies(units, seed).collect():
             counts[row.id] += row.extra
     assert 0.15 < counts.mean() / 12 < 0.45
+
+
+@pytest.mark.parametrize("n_distinct", [1, 2, 5, 20])
+def test_neighbours_among_repeated_vectors(spark, n_distinct):
+    pick = np.random.default_rng(n_distinct)
+    vectors = pick.integers(-300, 300, (n_distinct, 7))[pick.integers(0, n_distinct, 200)].astype(float)
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<double>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in nearest.nearest_vectors(df, df.where("vec_id % 10 = 0"), 3).collect()}
+    for query in range(0, 200, 10):
+        scores = vectors @ vectors[query]
+        order = [i for i in np.lexsort((np.arange(200), -scores)) if i != query][:3]
+        assert [found[query, rank + 1] for rank in range(3)] == [(i, scores[i]) for i in order]

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 import re
+import sys
 from itertools import combinations
 
 import numpy as np
@@ -182,3 +183,30 @@ def test_stages_keep_columns_and_take_odd_rows(spark, tmp_path, name, stage):
     assert found.columns[:len(docs.columns)] == docs.columns
     assert name == "mixing" or set(range(20)) <= kept
     assert stage(spark, docs.where("false"), str(tmp_path)).count() == 0
+
+
+def test_letters_of_all_planes(spark):
+    # Deseret, Adlam and a rare ideograph are letters; emoji, flags and their tag characters are not.
+    codes = np.array([0x41, 0x30, 0xE9, 0x10400, 0x1E900, 0x20000, 0x1F600, 0x1F1E9, 0xE0067, 0x10FFFF], np.uint32)
+    assert language.is_letter(codes).tolist() == [chr(code).isalpha() for code in codes]
+    every = np.arange(sys.maxunicode + 1, dtype=np.uint32)
+    assert (language.is_letter(every) == np.array([chr(code).isalpha() for code in every])).all()
+    texts = ["\U00010428\U00010429 \U0001042a", "\U0001F3F4\U000E0067\U000E0062\U000E007F", "\U0001F600"]
+    model = language.learn_languages(spark.createDataFrame([(1, "a b", "de"), (2, "c d", "fr")], "doc_id long, text string, lang string"))
+    names, _ = language.predict(model, texts)
+    assert names[0] != language.UNKNOWN and names[1:] == [language.UNKNOWN] * 2
+
+
+def test_a_rare_learned_word_decides(spark, monkeypatch):
+    monkeypatch.setattr(language, "GRAMS", 5)
+    rows = [(k, f"eins zwei drei {'zebra' if k == 3 else ''}", "de") for k in range(40)] + [(100 + k, "zebre zebru zebri zebro", "fr") for k in range(40)]
+    model = language.learn_languages(spark.createDataFrame(rows, "doc_id long, text string, lang string"))
+    assert language.predict(model, ["zebra"])[0] == ["de"]
+
+
+def test_contaminated_rows_without_an_id_go(spark):
+    item = "the quick violet heron counted eleven silver spoons beside an abandoned lighthouse kitchen"
+    docs = spark.createDataFrame([(None, f"So {item} today", 1), (None, "nothing to see in this text", 2), (3, item, 3), (4, "clean words only", 4)],
+                                 "doc_id long, text string, leak_id int")
+    kept = decontaminate.drop_contaminated(docs, spark.createDataFrame([(1, item)], "item_id long, text string"))
+    assert {r["leak_id"] for r in kept.collect()} == {2, 4}

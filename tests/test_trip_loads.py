@@ -89,3 +89,12 @@ def test_warehouse_load_reports_its_total(spark, sf0001):
     report, total = L.load_cab_files(cab, "cab_total_test")
     assert total == cab.count() == report.agg({"rows_loaded": "sum"}).first()[0]
     assert spark.table("cab_total_test").where("passenger_count is null").count() == 0
+
+
+def test_timestamps_are_parsed_from_text(spark):
+    # Made-up cells: a good time, one without seconds, a wrong one and a missing one.
+    text = spark.createDataFrame([("2019-03-10 02:30:00", "2019-03-10 02:45"), ("31/03/2019", None)], "pickup_datetime string, dropoff_datetime string")
+    rows = L.parse_timestamps(text, lenient=True).collect()
+    assert [[str(cell) for cell in row] for row in rows] == [["2019-03-10 02:30:00", "2019-03-10 02:45:00"], ["None", "None"]]
+    with pytest.raises(Exception):
+        L.parse_timestamps(text).collect()

@@ -46,7 +46,7 @@ def duration_model(trips: DataFrame) -> PipelineModel:
            .withColumn("log_minutes", F.log("minutes")))
 
 
-def trip_duration_model(spark: SparkSession, folder: str, cutoff: str = "2020-12-01") -> DataFrame:
+def expected_durations(trips: DataFrame, cutoff: str) -> DataFrame:
     """Expected minutes of every for-hire trip picked up from ``cutoff`` on.
 
     The model learns from the trips picked up earlier.  ``minutes`` is the
@@ -54,7 +54,7 @@ def trip_duration_model(spark: SparkSession, folder: str, cutoff: str = "2020-12
     zone of its own.
     """
     pickup = F.col("pickup_datetime")
-    trips = read_table(spark, folder, "fhv_timed_trips").select(
+    trips = trips.select(
         "dispatching_base_num", "pickup_datetime", "PULocationID", "DOLocationID",
         duration_minutes("pickup_datetime", "dropoff_datetime").alias("minutes"),
         F.coalesce("PULocationID", F.lit(0)).alias("pickup_zone"), F.coalesce("DOLocationID", F.lit(0)).alias("dropoff_zone"),
@@ -65,6 +65,11 @@ def trip_duration_model(spark: SparkSession, folder: str, cutoff: str = "2020-12
                            F.exp("log_expected").alias("expected_minutes"))
 
 
+def trip_duration_model(spark: SparkSession, folder: str, cutoff: str = "2020-01-01") -> DataFrame:
+    """Expected minutes of the for-hire trips from ``cutoff`` on, learned from the earlier ones."""
+    return expected_durations(read_table(spark, folder, "fhv_timed_trips"), cutoff).drop("minutes")
+
+
 # Reference SQL (DuckDB)
 
 ZONE_TRAVEL_TIMES_SQL = """

@@ -8,9 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from lakeshore.plans import demand, travel
+from lakeshore.sources.tables import read_table
 from tests.conftest import assert_same_rows, duck, scale_dir
 
-CUTOFF = dt.datetime(2020, 12, 1)
+CUTOFF, NEW_YEAR = dt.datetime(2020, 12, 1), dt.datetime(2020, 1, 1)
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
@@ -19,13 +20,13 @@ def test_travel_times_match_sql(spark, scale):
     assert_same_rows(travel.zone_travel_times(spark, folder), duck(folder).execute(travel.ZONE_TRAVEL_TIMES_SQL).fetchall())
 
 
-@pytest.mark.parametrize("scale,gain", [("sf0.01", 0.8), ("sf0.1", 0.6)])
-def test_expected_minutes_beat_the_median(spark, scale, gain):
+@pytest.mark.parametrize("scale,gain,cutoff", [("sf0.01", 0.8, CUTOFF), ("sf0.1", 0.6, CUTOFF), ("sf0.01", 0.75, NEW_YEAR), ("sf0.1", 0.6, NEW_YEAR)])
+def test_expected_minutes_beat_the_median(spark, scale, gain, cutoff):
     folder = scale_dir(scale)
-    timed = travel.trip_duration_model(spark, folder).where("minutes > 0 and minutes < 1440")
+    timed = travel.expected_durations(read_table(spark, folder, "fhv_timed_trips"), str(cutoff)).where("minutes > 0 and minutes < 1440")
     (median,) = duck(folder).execute(
         "SELECT median(epoch(dropoff_datetime - pickup_datetime) / 60) FROM fhv_timed_trips "
-        "WHERE dropoff_datetime > pickup_datetime AND pickup_datetime < ?", [CUTOFF]).fetchone()
+        "WHERE dropoff_datetime > pickup_datetime AND pickup_datetime < ?", [cutoff]).fetchone()
     model, plain = timed.agg(F.avg(F.abs(F.col("minutes") - F.col("expected_minutes"))),
                              F.avg(F.abs(F.col("minutes") - median))).first()
     assert model < gain * plain
@@ -33,7 +34,7 @@ def test_expected_minutes_beat_the_median(spark, scale, gain):
 
 def test_every_later_trip_gets_an_expected_duration(spark, odd):
     rows = travel.trip_duration_model(spark, odd).collect()
-    (n,) = duck(odd).execute("SELECT count(*) FROM fhv_timed_trips WHERE pickup_datetime >= ?", [CUTOFF]).fetchone()
+    (n,) = duck(odd).execute("SELECT count(*) FROM fhv_timed_trips WHERE pickup_datetime >= ?", [NEW_YEAR]).fetchone()
     assert len(rows) == n and all(r.expected_minutes > 0 for r in rows)
 
 

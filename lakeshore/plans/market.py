@@ -1,4 +1,4 @@
-"""Housing-market questions beyond the ratio table: where buying pays, and holes in the series."""
+"""Housing-market questions beyond the ratio table: where and when buying pays, and holes in the series."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from lakeshore.functions.arith import safe_ratio
 from lakeshore.functions.dates import date_from_file_name, level_from_file_name
-from lakeshore.plans.housing import house_sales
+from lakeshore.plans.housing import PRICE_TO_RENT_SQL, house_sales, ratio_frame
 from lakeshore.sources.tables import read_tables
 
 AREA = ["level", "Date", "NISCode"]
@@ -52,6 +52,29 @@ def housing_series_gaps(spark: SparkSession, folder: str) -> DataFrame:
         quarter_end(F.col("quarter") - 1).alias("last_missing"), (F.col("quarter") - F.col("before") - 1).cast("long").alias("quarters"))
 
 
+def buy_or_rent_hindsight(spark: SparkSession, folder: str) -> DataFrame:
+    """For every area and holding period, what buying and selling later gained over renting.
+
+    A quarter without a known rent costs the last known one.  Rents are summed
+    up once per area, so that a period's rent is the difference of two sums.
+    Windows and pairs stay within an area's quarters, which the calendar bounds.
+    """
+    quarter = 4 * F.year("Date") + F.quarter("Date")
+    series = Window.partitionBy("NISCode").orderBy("Date")
+    rows = ratio_frame(*read_tables(spark, folder, "housing_sales", "housing_leases")).select(
+        "NISCode", "Date", F.col("PriceP50").alias("price"), quarter.alias("quarter"),
+        F.last(F.when(F.col("RentP50") != 0, F.col("RentP50")), ignorenulls=True).over(series).alias("rent"))
+    since = (F.col("quarter") - F.lag("quarter").over(series)) * 3 * F.lag("rent").over(series)
+    rows = rows.withColumn("due", since).withColumn("rents", F.coalesce(F.sum("due").over(series), F.lit(0.0)))
+    rows = rows.where("price is not null").select("NISCode", "Date", "price", "quarter", "rent", "rents")
+    bought = rows.where("rent is not null").toDF("NISCode", "bought", "price_bought", "from", "rent", "rents_before")
+    sold = rows.drop("rent").toDF("NISCode", "sold", "price_sold", "to", "rents_until")
+    change, paid = F.col("price_sold") - F.col("price_bought"), F.col("rents_until") - F.col("rents_before")
+    return bought.join(sold, "NISCode").where("bought < sold").select(
+        "NISCode", "bought", "sold", (F.col("to") - F.col("from")).cast("long").alias("quarters"),
+        change.alias("price_change"), paid.alias("rent_paid"), (change + paid).alias("buying_gain"))
+
+
 # Reference SQL (DuckDB)
 
 BUY_OR_RENT_RANKING_SQL = r"""
@@ -79,3 +102,18 @@ SELECT action, NISCode, last_day(Date + INTERVAL 3 MONTH) AS first_missing, last
        datediff('quarter', Date, next) - 1 AS quarters
 FROM n WHERE datediff('quarter', Date, next) > 1
 """
+
+BUY_OR_RENT_HINDSIGHT_SQL = f"""
+WITH r AS (SELECT NISCode AS a, Date AS d, PriceP50 AS price, NULLIF(RentP50, 0) AS rent FROM ({PRICE_TO_RENT_SQL.strip().rstrip(";")})),
+     k AS (SELECT b.a, b.d AS bought, s.d AS sold, s.price - b.price AS change FROM r b JOIN r s ON b.a = s.a AND b.d < s.d
+           WHERE b.price IS NOT NULL AND s.price IS NOT NULL),
+     q AS (SELECT DISTINCT last_day(CAST(t AS DATE)) AS d
+           FROM (SELECT unnest(generate_series((SELECT date_trunc('quarter', min(d)) FROM r) + INTERVAL 2 MONTH,
+                                               (SELECT max(d) FROM r), INTERVAL 3 MONTH)) AS t)),
+     m AS (SELECT p.a, q.d, (SELECT arg_max(rent, r.d) FROM r WHERE r.a = p.a AND r.d <= q.d AND rent IS NOT NULL) AS rent
+           FROM (SELECT DISTINCT a FROM r) p, q),
+     x AS (SELECT k.a, bought, sold, any_value(change) AS change, count(*) AS quarters, 3 * sum(m.rent) AS paid,
+                  arg_min(m.d, m.d) FILTER (m.rent IS NOT NULL) AS known
+           FROM k JOIN m ON m.a = k.a AND m.d >= bought AND m.d < sold GROUP BY ALL)
+SELECT a, bought, sold, quarters, change, paid, change + paid FROM x WHERE known = bought
+"""

@@ -147,8 +147,24 @@ def confirmed(candidates: DataFrame, docs: DataFrame, n_words: int, percent: int
             .where(100 * common >= percent * union).select("a", "b"))
 
 
-def meetings(buckets: DataFrame, labelled: DataFrame, weight: Column, block: int) -> DataFrame:
-    """Texts of buckets that hold several groups, dealt into units of bounded weight.
+def with_groups(buckets: DataFrame, labelled: DataFrame, weight: Column) -> DataFrame:
+    return buckets.select("bucket", "id").join(labelled.select("id", "group", weight.alias("weight")), "id")
+
+
+def mixed_buckets(rows: DataFrame, block: int) -> DataFrame:
+    """Buckets that hold several groups, with their texts, weight and heaviest group.
+
+    One is ``crowded`` when the texts outside its heaviest group exceed a block.
+    """
+    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"), F.min("id").alias("first"))
+    mixed = sizes.groupBy("bucket").agg(F.max(F.struct("weight", "n", "group")).alias("top"), F.sum("n").alias("n"),
+                                        F.sum("weight").alias("weight"), F.min("first").alias("first"), F.count("*").alias("groups"))
+    mixed = mixed.where("groups > 1").withColumn("crowded", F.col("weight") - F.col("top.weight") > block)
+    return stored(mixed, "mixed")
+
+
+def meetings(rows: DataFrame, mixed: DataFrame, block: int) -> DataFrame:
+    """Texts of mixed buckets, dealt into units of bounded weight.
 
     Any two texts of a bucket and of different groups meet in one unit.
     Texts of a large bucket's largest group meet only those outside it, so
@@ -156,10 +172,6 @@ def meetings(buckets: DataFrame, labelled: DataFrame, weight: Column, block: int
     ``side`` is negative where all rows of a unit are to be compared;
     elsewhere only rows of different sides are.
     """
-    rows = buckets.select("bucket", "id").join(labelled.select("id", "group", weight.alias("weight")), "id")
-    sizes = rows.groupBy("bucket", "group").agg(F.count("*").alias("n"), F.sum("weight").alias("weight"))
-    mixed = (sizes.groupBy("bucket").agg(F.max(F.struct("weight", "n", "group")).alias("top"), F.sum("n").alias("n"),
-                                         F.sum("weight").alias("weight"), F.count("*").alias("groups")).where("groups > 1"))
     large = F.col("weight") > block
     inner = F.least(F.ceil(F.col("top.weight") / block), "top.n")
     outer = F.least(F.ceil((F.col("weight") - F.col("top.weight")) / block), F.col("n") - F.col("top.n"))
@@ -175,6 +187,35 @@ def meetings(buckets: DataFrame, labelled: DataFrame, weight: Column, block: int
                        F.when(F.col("own") == F.col("met"), -1).otherwise(F.col("own")).alias("side"), "id", "group")
 
 
+def rare_buckets(crowd: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Texts of each family under the rare shingles that linked ones must share.
+
+    A text shares at least ``percent`` of its set with any text it is linked
+    to.  So when the shingles of both are put in one order, here by the
+    number of texts in the family that have them, both have a common shingle
+    before so few are left.  Shingles of one text alone need no bucket.
+    """
+    grams = (shingle_sets(docs.join(crowd, "id", "left_semi"), n_words).join(crowd, "id")
+             .select("id", "family", F.size("grams").alias("n"), F.explode("grams").alias("gram")))
+    texts = grams.groupBy("family", "gram").agg(F.count("*").alias("texts")).where("texts > 1")
+    shared = (grams.join(texts, ["family", "gram"]).groupBy("family", "id", "n")
+              .agg(F.sort_array(F.collect_set(F.struct("texts", "gram"))).alias("grams")))
+    left = F.size("grams") + 1 - F.ceil(F.col("n") * percent / 100).cast("int")
+    rare = shared.where(left > 0).select("family", "id", F.explode(F.slice("grams", 1, left)).alias("rare"))
+    return rare.select("family", "id", F.xxhash64("family", "rare.gram").alias("bucket"))
+
+
+def thinned(families: DataFrame, mixed: DataFrame, docs: DataFrame, n_words: int, percent: int) -> DataFrame:
+    """Replace crowded families by buckets of rare shingles wherever that leaves fewer pairs."""
+    crowded = mixed.where("crowded").select(F.col("bucket").alias("family"), "n")
+    crowd = stored(families.withColumnRenamed("bucket", "family").join(crowded, "family").select("id", "family"), "crowd")
+    rare = stored(rare_buckets(crowd, docs, n_words, percent), "rare")
+    pairs = rare.groupBy("family", "bucket").agg(F.count("*").alias("k")).groupBy("family").agg(F.sum(F.col("k") * F.col("k")).alias("pairs"))
+    replaced = crowded.join(pairs, "family", "left").where("coalesce(pairs, 0) < n * n").select("family")
+    kept = families.join(replaced.withColumnRenamed("family", "bucket"), "bucket", "left_anti")
+    return stored(kept.select("id", "bucket").unionByName(rare.join(replaced, "family", "left_semi").select("id", "bucket")), "thinned")
+
+
 def merge(label: np.ndarray, a: np.ndarray, b: np.ndarray) -> None:
     """Give the rows ``a[i]`` and ``b[i]``, and all that share their labels, one label."""
     apart = label[a] != label[b]
@@ -249,14 +290,24 @@ def links_between_groups(buckets: DataFrame, labelled: DataFrame, docs: DataFram
     """Links between groups whose texts share a bucket.
 
     Texts with close sketches are first gathered in families, so that each
-    text's shingle set travels once and not once a pair.
+    text's shingle set travels once and not once a pair.  A crowded bucket
+    is one family as it is; a crowded family, as pages of one template form,
+    is split by rare shingles.
     """
-    units = meetings(buckets, labelled, F.lit(1), BLOCK_SKETCHES).join(labelled.select("id", "sketch"), "id")
-    families = components(merged(units, merge_close, most_differing_bits(percent / 100))).toDF("id", "bucket")
-    families = stored(families, "families")
+    rows = with_groups(buckets, labelled, F.lit(1))
+    mixed = mixed_buckets(rows, BLOCK_SKETCHES)
+    units = meetings(rows, mixed.where("not crowded"), BLOCK_SKETCHES).join(labelled.select("id", "sketch"), "id")
+    crowds = rows.join(mixed.where("crowded").select("bucket", "first"), "bucket").select(F.col("id").alias("a"), F.col("first").alias("b"))
+    close = merged(units, merge_close, most_differing_bits(percent / 100)).unionByName(crowds)
+    families = stored(components(close).toDF("id", "bucket"), "families")
+    rows = with_groups(families, labelled, F.col("n_shingles"))
+    mixed = mixed_buckets(rows, BLOCK_SHINGLES)
+    if not mixed.where("crowded").isEmpty():
+        families = thinned(families, mixed, docs, n_words, percent)
+        rows = with_groups(families, labelled, F.col("n_shingles"))
+        mixed = mixed_buckets(rows, BLOCK_SHINGLES)
     sets = shingle_sets(docs.join(families, "id", "left_semi"), n_words).where(F.size("grams") > 0)
-    units = meetings(families, labelled, F.col("n_shingles"), BLOCK_SHINGLES).join(sets, "id")
-    return merged(units, merge_linked, percent)
+    return merged(meetings(rows, mixed, BLOCK_SHINGLES).join(sets, "id"), merge_linked, percent)
 
 
 def near_duplicates(docs: DataFrame, n_words: int = 5, percent: int = 80,

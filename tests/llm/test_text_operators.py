@@ -82,6 +82,22 @@ def test_edited_copies_without_their_original_form_one_group(spark, monkeypatch,
     assert [row.component_id for row in found] == groups_by_brute_force(texts, 3, 85)
 
 
+def test_pages_of_one_template_are_not_compared_all_with_all(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_SKETCHES", 40)
+    monkeypatch.setattr(near_duplicates, "BLOCK_SHINGLES", 9000)
+    dealt, meetings = [], near_duplicates.meetings
+    monkeypatch.setattr(near_duplicates, "meetings", lambda *args: dealt.append(meetings(*args)) or dealt[-1])
+    template, texts = prose(2, 240), []
+    for k in range(300):
+        own = prose(1000 + k, 60)
+        texts.append(" ".join(template + own))
+        if k % 10 == 0:  # a near copy, linked to its page alone
+            texts.append(" ".join(template + own[:-1] + ["changed"]))
+    found = near_duplicates.near_duplicates(spark.createDataFrame(rows(texts), DOCS), 3, 85).orderBy("doc_id").collect()
+    assert [row.component_id for row in found] == groups_by_brute_force(texts, 3, 85)
+    assert dealt[-1].count() < 10 * len(texts)
+
+
 def test_edited_passages_are_found_and_clean_texts_are_not(spark):
     item = prose(3, 40)
     edited = [w for i, w in enumerate(item) if i % 9] + ["more"]

@@ -8,6 +8,7 @@ import tempfile
 import time
 from collections import Counter
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -28,6 +29,9 @@ CASES = [
     (J.purchase_dead_letters, J.PURCHASE_DEAD_LETTERS_SQL),
 ]
 
+#: Jobs that are also run on a table of several files.
+STORED_IN_PARTS = [J.stream_consume, J.stream_resume, J.stream_replay, J.hourly_purchases_windowed]
+
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
@@ -41,6 +45,19 @@ def _records(spark, rows):
                                        "timestamp timestamp, timestampType int")
 
 
+@pytest.mark.parametrize("job,sql", [case for case in CASES if case[0] in STORED_IN_PARTS], ids=lambda x: getattr(x, "__name__", ""))
+def test_table_stored_in_parts(spark, job, sql):
+    base, t0 = tempfile.mkdtemp(prefix="parts-"), dt.datetime(2020, 11, 1, 10, 0, 0)
+    # Made-up purchase records; some keys are null, some values aren't UTF-8, offset 1 is a retry.
+    rows = [(None if i % 9 == 4 else b"u%d" % (i // 2 % 3), b"\xff" if i % 7 == 5 else b"tea", "p", 0, i, t0 + dt.timedelta(minutes=i // 2 * 25), 0)
+            for i in range(40)]
+    _records(spark, rows).withColumn("timestamp", F.col("timestamp").cast("timestamp_ntz")).repartition(3).write.parquet(
+        f"{base}/purchase_events.parquet")
+    con = duckdb.connect()
+    con.execute(f"CREATE VIEW purchase_events AS SELECT * FROM read_parquet('{base}/purchase_events.parquet/*.parquet')")
+    assert_same_rows(job(spark, base), con.execute(sql).fetchall())
+
+
 def test_restart_reads_only_new_records(spark):
     base = tempfile.mkdtemp(prefix="topic-")
     t0 = dt.datetime(2020, 11, 1, 10, 0, 0)

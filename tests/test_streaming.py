@@ -30,7 +30,8 @@ CASES = [
 ]
 
 #: Jobs that are also run on a table of several files.
-STORED_IN_PARTS = [J.stream_consume, J.stream_resume, J.stream_replay, J.hourly_purchases_windowed]
+STORED_IN_PARTS = [J.stream_consume, J.stream_resume, J.stream_replay, J.hourly_purchases_windowed,
+                   J.purchase_counts_by_user]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

@@ -31,7 +31,7 @@ CASES = [
 
 #: Jobs that are also run on a table of several files.
 STORED_IN_PARTS = [J.stream_consume, J.stream_resume, J.stream_replay, J.hourly_purchases_windowed,
-                   J.purchase_counts_by_user]
+                   J.purchase_counts_by_user, J.purchase_dead_letters]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

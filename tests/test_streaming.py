@@ -31,7 +31,8 @@ CASES = [
 
 #: Jobs that are also run on a table of several files.
 STORED_IN_PARTS = [J.stream_consume, J.stream_resume, J.stream_replay, J.hourly_purchases_windowed,
-                   J.purchase_counts_by_user, J.purchase_dead_letters, J.purchase_sessions, J.purchase_stream_dedup]
+                   J.purchase_counts_by_user, J.purchase_dead_letters, J.purchase_sessions, J.purchase_stream_dedup,
+                   J.purchases_stream_to_lake]
 
 
 @pytest.mark.parametrize("scale", ["sf0.01", "odd"])

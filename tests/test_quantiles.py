@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import math
 import random
+import time
 
 import pytest
 
@@ -32,3 +34,13 @@ def test_a_sketch_that_errs_is_noticed(spark, monkeypatch):
     monkeypatch.setattr(Q, "MARGIN", 0.0001)
     df = spark.range(5000).selectExpr("cast(id * 7 % 5000 AS double) AS x")
     assert Q.exact_quantiles(df, {"x": 5000}, (0.3,)) == {"x": [pytest.approx(1499.7)]}
+
+
+def test_positions_between_values_that_repeat(spark, monkeypatch):
+    monkeypatch.setattr(Q, "FEW", 50)
+    df = spark.range(2000).selectExpr("cast(id % 2 AS double) AS x", "if(id < 500, cast(id AS double), double('nan')) AS y")
+    limit = time.monotonic() + 60
+    monkeypatch.setattr(Q, "narrowed", lambda *given, narrow=Q.narrowed: narrow(*given) if time.monotonic() < limit else pytest.fail("it does not end"))
+    found = Q.exact_quantiles(df, {"x": 2000, "y": 2000}, (0.1, 0.5, 1.0))
+    assert found["x"] == [0.0, 0.5, 1.0]
+    assert found["y"][0] == pytest.approx(199.9) and all(math.isnan(value) for value in found["y"][1:])

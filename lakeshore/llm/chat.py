@@ -1,29 +1,20 @@
 """Chat examples for training: every assistant turn after all that precedes it.
 
-A conversation is written once, each turn between control strings.  Every
-assistant turn is an example of its own: its context is everything written
-before the reply, and only the reply is trained on.  An example names its
-context by length, as written out for each reply the contexts would grow with
-the square of a conversation's length; :func:`written_out` does that where
-whole examples are wanted.
+Each turn is written between control strings.  Every assistant turn ends an
+example of its own, which holds in full everything written before the reply, then
+the reply, and only the reply is trained on.  The examples of a conversation grow
+with the square of its length; they are made one at a time, as they are read.
 """
 
 from __future__ import annotations
 
-import hashlib
-from collections.abc import Iterator
-
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from lakeshore.shipping import ship_by_value
-
 #: A turn reads <|role|>text<|end|>.  A "<|" inside a text gets a backslash
 #: between its two characters, and one more where there are some already.
 OPEN, CLOSE, END = "<|", "|>", "<|end|>\n"
 CONTROL, ESCAPED = r"<(\\*)\|", r"<\\(\\*)\|"
-ROWS = 4096
 
 
 def escaped(text: Column) -> Column:
@@ -39,86 +30,73 @@ def chat_examples(turns: DataFrame) -> DataFrame:
 
     ``turns`` has ``conv_id``, ``turn``, ``role`` and ``text``; null roles and
     texts are empty.  Turns are read by ``turn``, nulls first, ties by what is
-    written.  Returns ``conv_id``, ``place`` (from 1), ``written``, and for
-    assistant turns ``context_chars``, the characters of the conversation that
-    precede the reply, and ``reply_chars``: the reply is what follows them, and
-    the only part to train on.  Both are null for other turns.
+    written.  Returns ``conv_id``, ``place`` (from 1), ``written``, ``example``,
+    ``context_chars``, ``reply_chars`` and ``last``.  An example is all that is
+    written up to its reply and the reply's end mark: its first ``context_chars``
+    characters are the context, the next ``reply_chars`` are the reply, the only
+    part to train on.  These are null for other turns, except that the ``last``
+    turn of a conversation always has an example; without a reply nothing in it
+    is trained on.
     """
     role, text = F.url_encode(F.coalesce("role", F.lit(""))), escaped(F.coalesce("text", F.lit("")))
     head = F.concat(F.lit(OPEN), role, F.lit(CLOSE))
     written = turns.select(F.col("conv_id").cast("long").alias("conv_id"), "turn", F.concat(head, text, F.lit(END)).alias("written"),
                            F.when(F.col("role") == "assistant", F.length(head)).alias("head_chars"))
     order = Window.partitionBy("conv_id").orderBy("turn", "written")
-    before = F.coalesce(F.sum(F.length("written").cast("long")).over(order.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
-    return written.select("conv_id", F.row_number().over(order).alias("place"), "written", (before + F.col("head_chars")).alias("context_chars"),
-                          (F.length("written") - F.col("head_chars") - len(END)).alias("reply_chars"))
+    placed = written.select("conv_id", F.row_number().over(order).alias("place"), "written", "head_chars",
+                            F.collect_list("written").over(order.rowsBetween(Window.unboundedPreceding, Window.currentRow)).alias("upto"),
+                            F.lead("written").over(order).isNull().alias("last"))
+    reply_chars = F.length("written") - F.col("head_chars") - len(END)
+    return (placed.withColumn("example", F.when(F.col("head_chars").isNotNull() | F.col("last"), F.array_join("upto", "")))
+            .select("conv_id", "place", "written", "example", (F.length("example") - len(END) - reply_chars).cast("long").alias("context_chars"),
+                    reply_chars.alias("reply_chars"), "last"))
+
+
+def reply_of(examples: DataFrame) -> Column:
+    """The part of each example that is trained on, as written."""
+    return F.substring(examples["example"], examples["context_chars"].cast("int") + 1, examples["reply_chars"])
 
 
 def written_out(examples: DataFrame) -> DataFrame:
-    """Whole examples: ``conv_id``, ``place``, ``context`` and ``reply``, as written.
+    """Examples to train on: ``conv_id``, ``place``, ``context`` and ``reply``, as written."""
+    return examples.where("reply_chars is not null").select(
+        "conv_id", "place", F.substring("example", F.lit(1), F.col("context_chars").cast("int")).alias("context"), reply_of(examples).alias("reply"))
 
-    Each context is repeated in full, so choose the examples first where
-    conversations are long.
-    """
-    replies = examples.where("reply_chars is not null").select("conv_id", "place", "reply_chars", "context_chars")
-    earlier = examples.select("conv_id", F.col("place").alias("earlier"), "written")
-    parts = F.sort_array(F.collect_list(F.struct("earlier", "written")))
-    whole = (replies.join(earlier, "conv_id").where("earlier <= place").groupBy("conv_id", "place", "reply_chars", "context_chars")
-             .agg(F.concat_ws("", F.transform(parts, lambda part: part["written"])).alias("whole")))
-    return whole.select("conv_id", "place", F.substring("whole", F.lit(1), F.col("context_chars").cast("int")).alias("context"),
-                        F.substring("whole", F.col("context_chars").cast("int") + 1, F.col("reply_chars")).alias("reply"))
+
+def role_of(written: Column) -> Column:
+    return F.url_decode(F.substring(written, F.lit(len(OPEN) + 1), F.instr(written, F.lit(CLOSE)) - 1 - len(OPEN)))
+
+
+def text_of(written: Column) -> Column:
+    head = F.instr(written, F.lit(CLOSE)) + len(CLOSE)
+    return unescaped(F.substring(written, head, F.length(written) - head + 1 - len(END)))
 
 
 def read_turns(examples: DataFrame) -> DataFrame:
     """Read ``role``, ``text`` and ``reply`` (what is trained on, else null) back from written turns."""
-    head = F.instr("written", F.lit(CLOSE)) + len(CLOSE)
-    text = F.substring(F.col("written"), head, F.length("written") - head + 1 - len(END))
-    # The reply is cut from the text by the example's own numbers, not by its role.
-    reply = F.left(F.right("written", F.col("reply_chars") + len(END)), F.col("reply_chars"))
-    return examples.withColumns({
-        "role": F.url_decode(F.substring(F.col("written"), F.lit(len(OPEN) + 1), head - 1 - len(OPEN) - len(CLOSE))),
-        "text": unescaped(text), "reply": F.when(F.col("reply_chars") > 0, unescaped(reply)).when(F.col("reply_chars") == 0, "")})
+    return examples.withColumns({"role": role_of(F.col("written")), "text": text_of(F.col("written")), "reply": unescaped(reply_of(examples))})
 
 
 def chat_report(turns: DataFrame) -> DataFrame:
     """What the written examples hold, read back: one row per conversation.
 
     ``n_turns`` and ``turns_sha256`` cover all turns (role, line end, text,
-    line end), ``loss_chars`` and ``loss_sha256`` the text that is trained on,
-    ``n_examples`` and ``formatted_chars`` the examples and the characters
-    written.  A conversation is hashed as a stream, never held at once.
+    line end), read from the conversation's last example; ``loss_chars`` and
+    ``loss_sha256`` the text that is trained on, from every example's reply;
+    ``n_examples`` those with a reply, and ``formatted_chars`` the characters of
+    all examples.
     """
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names, rows, current = ["conv_id", "n_turns", "turns_sha256", "loss_chars", "loss_sha256", "n_examples", "formatted_chars"], [], None
-
-        def listed() -> pa.RecordBatch:
-            kinds = [pa.int64(), pa.int64(), pa.string(), pa.int64(), pa.string(), pa.int64(), pa.int64()]
-            cells = [[x.hexdigest() if hasattr(x, "hexdigest") else x for x in row] for row in rows]
-            return pa.RecordBatch.from_arrays([pa.array(column, kind) for column, kind in zip(list(zip(*cells)) or [[]] * 7, kinds)], names)
-
-        for batch in batches:
-            for conv_id, place, chars, role, text, reply in zip(*(batch.column(k) for k in range(6))):
-                if place.as_py() == 1:
-                    if len(rows) == ROWS:
-                        yield listed()
-                        rows = []
-                    current = [conv_id.as_py(), 0, hashlib.sha256(), 0, hashlib.sha256(), 0, 0]
-                    rows.append(current)
-                current[1] += 1
-                current[2].update(f"{role}\n{text}\n".encode())
-                current[6] += chars.as_py()
-                if reply.is_valid:
-                    said = reply.as_py()
-                    current[3] += len(said)
-                    current[4].update(said.encode())
-                    current[5] += 1
-        yield listed()
-
-    schema = "conv_id long, n_turns long, turns_sha256 string, loss_chars long, loss_sha256 string, n_examples long, formatted_chars long"
     # Dealt out by conversation here, the turns stay so through the windows.
-    dealt = turns.withColumn("conv_id", F.col("conv_id").cast("long")).repartition("conv_id")
-    back = read_turns(chat_examples(dealt))
-    return back.select("conv_id", "place", F.length("written"), "role", "text", "reply").mapInArrow(digest, schema)
-
-
-ship_by_value(__name__)
+    examples = chat_examples(turns.withColumn("conv_id", F.col("conv_id").cast("long")).repartition("conv_id")).where("example is not null")
+    # No text holds an end mark, so these are the turns, each without its own.
+    said = F.when(F.col("last"), F.array_remove(F.split("example", END.replace("|", r"\|")), ""))
+    read = examples.select("conv_id", "place", F.length("example").cast("long").alias("chars"), unescaped(reply_of(examples)).alias("reply"),
+                           F.transform(said, lambda turn: F.concat(turn, F.lit(END))).alias("said"))
+    lines = F.transform("said", lambda turn: F.concat(role_of(turn), F.lit("\n"), text_of(turn), F.lit("\n")))
+    replies = F.sort_array(F.collect_list(F.when(F.col("reply").isNotNull(), F.struct("place", "reply"))))
+    whole = (read.select("conv_id", "place", "chars", "reply", F.when(F.col("said").isNotNull(), F.size("said")).cast("long").alias("turns"),
+                         F.sha2(F.array_join(lines, ""), 256).alias("sha256"))
+             .groupBy("conv_id").agg(F.max("turns").alias("n_turns"), F.max("sha256").alias("turns_sha256"), F.count("reply").alias("n_examples"),
+                                     F.sum("chars").alias("formatted_chars"), F.array_join(F.transform(replies, lambda x: x["reply"]), "").alias("loss")))
+    return whole.select("conv_id", "n_turns", "turns_sha256", F.length("loss").cast("long").alias("loss_chars"), F.sha2("loss", 256).alias("loss_sha256"),
+                        "n_examples", "formatted_chars")

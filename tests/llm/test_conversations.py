@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import itertools
 
 import numpy as np
@@ -93,3 +94,15 @@ def test_chat_examples_round_trip(spark):
     report = {r.conv_id: r for r in chat.chat_report(df).collect()}
     assert report[1].loss_chars == 8 and report[1].n_examples == 2 and report[2].n_turns == 1
     assert chat.chat_report(df.where("false")).count() == 0
+
+
+def test_every_example_holds_its_whole_context(spark):
+    turns = [(1, 1, "user", "a"), (1, 2, "assistant", "b"), (1, 3, "user", "c"), (1, 4, "assistant", "d"), (1, 5, "user", "e"), (2, 1, "user", "f")]
+    df = spark.createDataFrame(turns, "conv_id long, turn int, role string, text string")
+    said = ["<|user|>a<|end|>\n<|assistant|>b<|end|>\n", "<|user|>c<|end|>\n<|assistant|>d<|end|>\n", "<|user|>e<|end|>\n", "<|user|>f<|end|>\n"]
+    examples = {(r.conv_id, r.place): r.example for r in chat.chat_examples(df).where("example is not null").collect()}
+    assert examples == {(1, 2): said[0], (1, 4): said[0] + said[1], (1, 5): "".join(said[:3]), (2, 1): said[3]}
+    report = {r.conv_id: r for r in chat.chat_report(df).collect()}
+    assert report[1].formatted_chars == sum(len(text) for (conv_id, _), text in examples.items() if conv_id == 1)
+    assert report[1].turns_sha256 == hashlib.sha256("".join(f"{role}\n{text}\n" for conv_id, _, role, text in turns if conv_id == 1).encode()).hexdigest()
+    assert report[1].loss_sha256 == hashlib.sha256(b"bd").hexdigest() and report[2].loss_chars == 0

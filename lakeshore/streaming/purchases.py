@@ -219,6 +219,10 @@ def read_deduped(spark: SparkSession, target: str) -> DataFrame:
 # --------------------------------------------------------------------------
 # Landing in the lake
 
+LAKE_SCHEMA = ("partition int, offset bigint, user string, product string, event_time timestamp_ntz, "
+               "event_date date")
+
+
 def decoded_records(stream: DataFrame) -> DataFrame:
     return stream.select("partition", "offset", decode_utf8("key").alias("user"),
                          decode_utf8("value").alias("product"), _ntz("timestamp").alias("event_time"),
@@ -233,7 +237,7 @@ def run_to_lake(spark: SparkSession, topic: Topic, lake: str, checkpoint: str) -
 
 
 def read_lake(spark: SparkSession, lake: str) -> DataFrame:
-    return spark.read.parquet(lake).select("partition", "offset", "user", "product", "event_time", "event_date")
+    return spark.read.schema(LAKE_SCHEMA).parquet(lake)
 
 
 # --------------------------------------------------------------------------

@@ -128,6 +128,14 @@ def test_lake_landing_is_exactly_once_across_restarts(spark, sf001):
     assert_same_rows(P.read_lake(spark, f"{base}/lake"), want)
 
 
+def test_lake_of_a_topic_without_records(spark):
+    base = tempfile.mkdtemp(prefix="no-records-")
+    _records(spark, []).write.parquet(f"{base}/purchase_events.parquet")
+    landed = J.purchases_stream_to_lake(spark, base)
+    assert dict(landed.dtypes)["event_date"] == "date"
+    assert landed.count() == 0
+
+
 def test_dedup_across_batches_matches_sql(spark, sf001):
     base, first, second = _split_topic(spark, sf001)
     topic = Topic(folder=f"{base}/topic/*", files="*.parquet")
